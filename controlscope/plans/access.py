@@ -191,11 +191,18 @@ def duplicate_findings(classified: DataFrame, keys: Sequence[str] = ()) -> DataF
         "days_since_login", "status", "mfa_enabled",
         F.lit(DUPLICATE).alias("finding_type"),
         F.lit("High").alias("risk_rating"),
-        text("User ", _who(), " appears on ", F.col("record_count").cast("string"),
-             " entitlement rows for ", F.col("system"), ".").alias("description"),
+        *duplicate_messages(),
+    )
+
+
+def duplicate_messages() -> list[Column]:
+    """Description and recommendation of a duplicate-access finding."""
+    return [
+        text("User ", _who(), " holds more than one entitlement row for ", F.col("system"),
+             ".").alias("description"),
         text("Consolidate the entitlements of ", _who(), " on ", F.col("system"),
              " into one approved grant.").alias("recommendation"),
-    )
+    ]
 
 
 def findings(df: DataFrame, cfg: AccessConfig = AccessConfig(), keys: Sequence[str] = ()) -> DataFrame:
