@@ -171,9 +171,9 @@ def rollup(aged_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-RANK_ORDER = (
-    F.col("overdue_balance").desc(), F.col("total_balance").desc(), F.col("customer").asc()
-)
+def rank_order() -> list[Column]:
+    """Overdue balance desc, net balance desc, customer by code point."""
+    return [F.col("overdue_balance").desc(), F.col("total_balance").desc(), F.col("customer").asc()]
 SUMMARY_COLUMNS = (
     "rank", "customer", "invoice_count", "total_balance", "overdue_balance", "max_days_past_due",
     *BUCKET_COLUMNS.values(),
@@ -182,14 +182,14 @@ SUMMARY_COLUMNS = (
 
 def customer_summary(rollup_df: DataFrame) -> DataFrame:
     """Every customer ranked 1..n by overdue then net balance, then name."""
-    return global_rank(rollup_df, list(RANK_ORDER)).select(*SUMMARY_COLUMNS)
+    return global_rank(rollup_df, rank_order()).select(*SUMMARY_COLUMNS)
 
 
 def top_customers(rollup_df: DataFrame, top: int) -> DataFrame:
     """The first ``top`` customers of the ranking (a per-partition top-k)."""
-    head = rollup_df.orderBy(*RANK_ORDER).limit(top)
+    head = rollup_df.orderBy(*rank_order()).limit(top)
     return head.select(
-        F.row_number().over(Window.orderBy(*RANK_ORDER)).cast("int").alias("rank"),
+        F.row_number().over(Window.orderBy(*rank_order())).cast("int").alias("rank"),
         "customer", "overdue_balance", "total_balance",
     )
 
@@ -433,7 +433,7 @@ def bucket_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     roll = rollup(_aged(spark, folder)).select("customer", "overdue_balance", "total_balance")
-    return global_rank(roll, list(RANK_ORDER))
+    return global_rank(roll, rank_order())
 
 
 def concentration_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,7 +124,9 @@ def score(df: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     )
 
 
-RANK_ORDER = (F.col("residual_score").desc(), F.col("risk_id").asc(), F.col("row_id").asc())
+def rank_order() -> list[Column]:
+    """Residual score desc, then risk_id and row_id ascending (nulls first)."""
+    return [F.col("residual_score").desc(), F.col("risk_id").asc(), F.col("row_id").asc()]
 REGISTER_COLUMNS = (
     "rank", "row_id", "risk_id", "risk_description", "category", "likelihood",
     "likelihood_label", "impact", "impact_label", "inherent_score", "inherent_rating",
@@ -143,7 +145,7 @@ def register(scored: DataFrame) -> DataFrame:
         "control_factor", "risk_reduction_pct", "residual_score", "residual_rating", "owner",
         iso_date_text("due_ts").alias("mitigation_due_date"), "status",
     )
-    return global_rank(display, list(RANK_ORDER)).select(*REGISTER_COLUMNS)
+    return global_rank(display, rank_order()).select(*REGISTER_COLUMNS)
 
 
 def rules(cfg: RiskConfig = RiskConfig()) -> list[Rule]:
