@@ -350,3 +350,91 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def clean_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every text column of the access export normalised (never null)."""
     return _load(spark, folder).select("row_id", *[norm(c).alias(c) for c in REQUIRED])
+
+
+# DuckDB statements of what the queries return, written independently of the
+# Spark code above and used as checks in the tests.
+
+def _sql_classified() -> str:
+    from controlscope.plans import sql_parts as q
+    cfg = AccessConfig()
+    role, level, dept = q.norm("role"), q.norm("access_level"), q.norm("department")
+    priv = " OR ".join(f"contains({role}, '{k}')" for k in cfg.privileged_keywords)
+    systems = ", ".join(f"'{s}'" for s in cfg.high_risk_systems)
+    it = ", ".join(f"'{s}'" for s in cfg.it_departments)
+    return f"""
+WITH a AS (SELECT *, {q.ts('last_login')} AS login_ts FROM access_grants),
+c AS (
+  SELECT *,
+    CAST(greatest(0, coalesce(CAST(trunc((epoch({q.AS_OF_TS}) - epoch(login_ts)) / 86400) AS BIGINT), 9999)) AS INTEGER) AS days,
+    ({priv}) AS priv,
+    coalesce(system IN ({systems}), false) AS high,
+    {dept} IN ({it}) AS is_it,
+    {q.norm('status')} = 'terminated' AS term,
+    {q.norm('mfa_enabled')} IN ('no', 'false', '0', '') AS mfa_off,
+    contains({level}, 'admin') AS admin_level,
+    (contains({level}, 'read/write') OR contains({level}, 'admin')) AS elevated,
+    {dept} = 'contractor' AS contractor
+  FROM a),
+rf AS (
+  SELECT row_id, user_id, system, days, '{TERMINATED}' AS finding_type, 'Critical' AS risk_rating FROM c WHERE term
+  UNION ALL SELECT row_id, user_id, system, days, '{DORMANT}', CASE WHEN high THEN 'High' ELSE 'Medium' END
+    FROM c WHERE NOT term AND days > 90
+  UNION ALL SELECT row_id, user_id, system, days, '{MFA_SENSITIVE}', CASE WHEN priv THEN 'Critical' ELSE 'High' END
+    FROM c WHERE mfa_off AND (priv OR high)
+  UNION ALL SELECT row_id, user_id, system, days, '{MFA_STANDARD}', 'Medium' FROM c WHERE mfa_off AND NOT priv AND NOT high
+  UNION ALL SELECT row_id, user_id, system, days, '{EXCESS_PRIVILEGE}', 'High' FROM c WHERE admin_level AND NOT is_it AND NOT priv
+  UNION ALL SELECT row_id, user_id, system, days, '{CONTRACTOR}', 'High' FROM c WHERE contractor AND elevated),
+g AS (SELECT user_id, system, count(*) AS n, min(row_id) AS first_id FROM c GROUP BY user_id, system HAVING count(*) >= 2),
+dup AS (SELECT c.row_id, c.user_id, c.system, c.name, c.days, g.n FROM g JOIN c ON c.row_id = g.first_id),
+f AS (SELECT row_id, user_id, system, finding_type, risk_rating FROM rf
+      UNION ALL SELECT row_id, user_id, system, '{DUPLICATE}', 'High' FROM dup)
+"""
+
+
+def _sql_rule(label: str) -> str:
+    return _sql_classified() + f"""SELECT row_id, user_id, system, days AS days_since_login, finding_type, risk_rating
+FROM rf WHERE finding_type = '{label}'"""
+
+
+LOGIN_AGE_SQL = _sql_classified() + "SELECT row_id, login_ts AS last_login_ts, days AS days_since_login FROM c"
+CLASSIFY_SQL = _sql_classified() + """SELECT row_id, priv AS is_privileged, high AS is_high_risk_system,
+  is_it, term AS is_terminated, mfa_off AS is_mfa_off, admin_level AS is_admin_level,
+  elevated AS is_elevated, contractor AS is_contractor FROM c"""
+TERMINATED_SQL = _sql_rule(TERMINATED)
+DORMANT_SQL = _sql_rule(DORMANT)
+MFA_SENSITIVE_SQL = _sql_rule(MFA_SENSITIVE)
+MFA_STANDARD_SQL = _sql_rule(MFA_STANDARD)
+EXCESS_PRIVILEGE_SQL = _sql_rule(EXCESS_PRIVILEGE)
+CONTRACTOR_SQL = _sql_rule(CONTRACTOR)
+DUPLICATES_SQL = _sql_classified() + f"""SELECT row_id, user_id, system, name, days AS days_since_login,
+  'Multiple' AS access_level, n AS record_count, '{DUPLICATE}' AS finding_type, 'High' AS risk_rating FROM dup"""
+SUMMARY_SQL = _sql_classified() + """SELECT finding_type,
+  count(*) FILTER (WHERE risk_rating = 'Critical') AS critical,
+  count(*) FILTER (WHERE risk_rating = 'High') AS high,
+  count(*) FILTER (WHERE risk_rating = 'Medium') AS medium,
+  count(*) FILTER (WHERE risk_rating = 'Low') AS low,
+  count(*) FILTER (WHERE risk_rating IN ('Critical', 'High', 'Medium', 'Low')) AS total
+FROM f GROUP BY finding_type"""
+KPIS_SQL = _sql_classified() + """SELECT (SELECT count(*) FROM access_grants) AS input_records,
+  count(*) AS total_findings, count(DISTINCT user_id) AS affected_users,
+  count(DISTINCT system) AS flagged_systems FROM f"""
+
+
+def _sql_listing() -> str:
+    from controlscope.plans import sql_parts as q
+    return f"""SELECT row_id, user_id, name, email, department, role, system, access_level,
+  {q.iso(q.ts('last_login'))} AS last_login, status, mfa_enabled FROM access_grants"""
+
+
+def _sql_clean_text() -> str:
+    from controlscope.plans import sql_parts as q
+    return "SELECT row_id, " + ", ".join(f"{q.norm(c)} AS {c}" for c in REQUIRED) + " FROM access_grants"
+
+
+LISTING_SQL = _sql_listing()
+CLEAN_TEXT_SQL = _sql_clean_text()
+QUALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, 'null' AS issue, count(*) FILTER (WHERE {c} IS NULL) AS n FROM access_grants"
+    for c in ("user_id", "name", "status", "system")
+)
