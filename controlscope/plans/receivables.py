@@ -465,3 +465,104 @@ def invoice_listing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_listing_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_summary(rollup(_aged(spark, folder)))
+
+
+# DuckDB statements of what the queries return, written independently of the
+# Spark code above and used as checks in the tests.
+
+def _sql_base() -> str:
+    from controlscope.plans import sql_parts as q
+    statuses = ", ".join(f"'{s}'" for s in OPEN_STATUSES)
+    return f"""
+WITH n AS (
+  SELECT row_id,
+    coalesce({q.strip('customer')}, '{UNKNOWN_CUSTOMER}') AS customer,
+    coalesce({q.strip('invoice_number')}, '{UNKNOWN_INVOICE}') AS invoice_number,
+    {q.date('invoice_date')} AS invoice_date,
+    {q.date('due_date')} AS due_date,
+    {q.amount('amount')} AS balance,
+    {q.norm('status')} AS status
+  FROM ar_invoices),
+o AS (SELECT * FROM n WHERE status IN ({statuses}) AND balance <> 0),
+b AS (
+  SELECT *, CAST(date_diff('day', due_date, {q.AS_OF_DATE}) AS INTEGER) AS dpd FROM o),
+a AS (
+  SELECT *, coalesce(dpd > 0, false) AS is_overdue,
+    CASE WHEN dpd IS NULL THEN 'Unknown' WHEN dpd <= 0 THEN 'Current' WHEN dpd <= 30 THEN '1-30'
+      WHEN dpd <= 60 THEN '31-60' WHEN dpd <= 90 THEN '61-90' WHEN dpd <= 120 THEN '91-120'
+      ELSE '120+' END AS aging_bucket
+  FROM b),
+r AS (
+  SELECT customer, count(*) AS invoice_count,
+    CAST(sum(balance) AS DECIMAL(18,2)) AS total_balance,
+    CAST(sum(CASE WHEN is_overdue AND balance > 0 THEN balance ELSE 0 END) AS DECIMAL(18,2)) AS overdue_balance,
+    max(dpd) AS max_days_past_due,
+    CAST(sum(CASE WHEN balance > 0 THEN balance ELSE 0 END) AS DECIMAL(18,2)) AS positive_balance,
+    {", ".join(f"CAST(sum(CASE WHEN aging_bucket = '{lab}' THEN balance ELSE 0 END) AS DECIMAL(18,2)) AS {col}" for lab, col in BUCKET_COLUMNS.items())}
+  FROM a GROUP BY customer),
+k AS (
+  SELECT row_number() OVER (ORDER BY overdue_balance DESC, total_balance DESC, customer ASC) AS rank, *
+  FROM r),
+e AS (SELECT sum(positive_balance) AS exposure FROM r),
+conc AS (
+  SELECT customer, overdue_balance, CAST(exposure AS DECIMAL(18,2)) AS exposure,
+    CAST(overdue_balance AS DOUBLE) * 100.0 / CAST(exposure AS DOUBLE) AS pct, max_days_past_due,
+    '{CONCENTRATION}' AS finding_type,
+    CASE WHEN overdue_balance * 100 >= exposure * 35 THEN 'Critical' ELSE 'High' END AS risk_rating
+  FROM r, e WHERE exposure > 0 AND overdue_balance > 0 AND overdue_balance * 100 >= exposure * 20),
+inv AS (
+  SELECT row_id, customer, balance, dpd AS days_past_due, '{MISSING_DUE}' AS finding_type, 'High' AS risk_rating
+    FROM a WHERE due_date IS NULL
+  UNION ALL SELECT row_id, customer, balance, dpd, '{CREDIT}', 'Medium' FROM a WHERE balance < 0
+  UNION ALL SELECT row_id, customer, balance, dpd, '{SEVERELY_AGED}', 'Critical' FROM a WHERE dpd > 120 AND balance > 0
+  UNION ALL SELECT row_id, customer, balance, dpd, '{SIGNIFICANTLY_OVERDUE}', 'High'
+    FROM a WHERE dpd > 90 AND dpd <= 120 AND balance > 0)
+"""
+
+
+def _sql_rule(label: str) -> str:
+    return _sql_base() + f"SELECT * FROM inv WHERE finding_type = '{label}'"
+
+
+_LISTING_COLS = ("rank, customer, invoice_count, total_balance, overdue_balance, max_days_past_due, "
+                 + ", ".join(BUCKET_COLUMNS.values()))
+
+PARSE_DATES_SQL = _sql_base() + "SELECT row_id, invoice_date AS invoice_dt, due_date AS due_dt FROM n"
+PARSE_AMOUNTS_SQL = _sql_base() + "SELECT row_id, balance FROM n"
+NORMALIZE_SQL = _sql_base() + "SELECT * FROM n"
+QUALITY_SQL = _sql_base() + """SELECT 'due_date' AS column_name, 'missing_or_bad' AS issue,
+  count(*) FILTER (WHERE due_date IS NULL) AS n FROM n
+UNION ALL SELECT 'balance', 'zero_or_bad', count(*) FILTER (WHERE balance = 0) FROM n"""
+OPEN_ITEMS_SQL = _sql_base() + "SELECT * FROM o"
+DAYS_PAST_DUE_SQL = _sql_base() + "SELECT row_id, dpd AS days_past_due, is_overdue FROM a"
+BUCKETS_SQL = _sql_base() + "SELECT row_id, dpd AS days_past_due, aging_bucket FROM a"
+MISSING_DUE_DATE_SQL = _sql_rule(MISSING_DUE)
+CREDIT_BALANCE_SQL = _sql_rule(CREDIT)
+SEVERELY_AGED_SQL = _sql_rule(SEVERELY_AGED)
+SIGNIFICANTLY_OVERDUE_SQL = _sql_rule(SIGNIFICANTLY_OVERDUE)
+CUSTOMER_ROLLUP_SQL = _sql_base() + """SELECT customer, invoice_count, total_balance, overdue_balance,
+  max_days_past_due FROM r"""
+BUCKET_PIVOT_SQL = _sql_base() + "SELECT customer, " + ", ".join(BUCKET_COLUMNS.values()) + " FROM r"
+CUSTOMER_RANK_SQL = _sql_base() + "SELECT rank, customer, overdue_balance, total_balance FROM k"
+CONCENTRATION_SQL = _sql_base() + "SELECT * FROM conc"
+BUCKET_TOTALS_SQL = _sql_base() + """SELECT l.aging_bucket, count(a.row_id) AS invoice_count,
+  CAST(coalesce(sum(a.balance), 0) AS DECIMAL(18,2)) AS net_balance
+FROM (VALUES ('Current'), ('1-30'), ('31-60'), ('61-90'), ('91-120'), ('120+'), ('Unknown')) l(aging_bucket)
+LEFT JOIN a ON a.aging_bucket = l.aging_bucket GROUP BY l.aging_bucket"""
+SUMMARY_SQL = _sql_base() + """SELECT DATE '2026-06-30' AS as_of_date,
+  (SELECT count(*) FROM a) AS open_invoices,
+  (SELECT count(DISTINCT customer) FROM a) AS customers,
+  (SELECT CAST(coalesce(sum(balance), 0) AS DECIMAL(18,2)) FROM a) AS total_open_balance,
+  (SELECT CAST(coalesce(sum(balance) FILTER (WHERE balance > 0), 0) AS DECIMAL(18,2)) FROM a) AS positive_exposure,
+  (SELECT CAST(coalesce(sum(balance) FILTER (WHERE balance > 0 AND is_overdue), 0) AS DECIMAL(18,2)) FROM a)
+    AS overdue_positive_balance,
+  (SELECT count(*) FROM inv WHERE risk_rating IN ('High', 'Critical'))
+    + (SELECT count(*) FROM conc) AS high_critical_findings,
+  coalesce((SELECT customer FROM k WHERE rank = 1), '') AS top_customer"""
+TOP_CUSTOMERS_SQL = _sql_base() + """SELECT rank, customer, overdue_balance, total_balance FROM k
+WHERE rank <= 10"""
+CUSTOMER_LISTING_SQL = _sql_base() + f"SELECT {_LISTING_COLS} FROM k"
+INVOICE_LISTING_SQL = _sql_base() + """SELECT row_id, customer, invoice_number,
+  coalesce(strftime(invoice_date, '%Y-%m-%d'), '') AS invoice_date,
+  coalesce(strftime(due_date, '%Y-%m-%d'), '') AS due_date, balance, status,
+  dpd AS days_past_due, aging_bucket FROM a"""
