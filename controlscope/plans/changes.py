@@ -402,3 +402,94 @@ def summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality(_prepared(spark, folder))
+
+
+# DuckDB statements of what the queries return, written independently of the
+# Spark code above and used as checks in the tests (default parameters).
+
+def _sql_base() -> str:
+    from controlscope.plans import sql_parts as q
+    return f"""
+WITH p AS (
+  SELECT *, {q.ts('request_date')} AS rts, {q.ts('approval_date')} AS ats,
+    {q.ts('implementation_date')} AS its,
+    {q.norm('requested_by')} AS req, {q.norm('approved_by')} AS app, {q.norm('implemented_by')} AS imp,
+    {q.norm('is_emergency')} = 'yes' AS emergency
+  FROM change_log),
+x AS (
+  SELECT row_id, change_id, '{MISSING_APPROVAL}' AS exception_type, 'Critical' AS risk_rating FROM p WHERE app = ''
+  UNION ALL SELECT row_id, change_id, '{SOD_REQUESTER}', 'High' FROM p WHERE req = imp AND req <> ''
+  UNION ALL SELECT row_id, change_id, '{SOD_APPROVER}', 'High' FROM p WHERE app = imp AND app <> ''
+  UNION ALL SELECT row_id, change_id, '{BEFORE_APPROVAL}', 'Critical' FROM p WHERE its < ats
+  UNION ALL SELECT row_id, change_id, '{SAME_DAY}', 'Medium' FROM p WHERE rts = ats AND ats = its AND NOT emergency
+  UNION ALL SELECT row_id, change_id, '{NOT_TESTED}', 'High' FROM p WHERE {q.norm('tested')} IN ('no', 'false', '0', '')
+  UNION ALL SELECT row_id, change_id, '{NO_IMPL_DATE}', 'Medium' FROM p WHERE {q.norm('status')} = 'completed' AND its IS NULL),
+sz AS (
+  SELECT count(*) AS pop, count(*) FILTER (WHERE emergency) AS e,
+    CASE WHEN count(*) <= 24 THEN count(*) WHEN count(*) <= 99 THEN 25 ELSE 40 END AS target
+  FROM p),
+kk AS (SELECT pop, e, target, least(greatest(0, target - e), pop - e) AS k FROM sz),
+d AS (
+  SELECT p.*, row_number() OVER (ORDER BY md5('42:' || coalesce(change_id, '')), row_id) AS draw
+  FROM p WHERE NOT emergency),
+s0 AS (
+  SELECT p.*, '{TARGETED}' AS selection_method FROM p WHERE emergency
+  UNION ALL SELECT d.* EXCLUDE (draw), 'Random Sample (seed=42)' FROM d, kk WHERE d.draw <= kk.k),
+s AS (SELECT row_number() OVER (ORDER BY change_id NULLS FIRST, row_id) AS sample_number, * FROM s0),
+flags AS (
+  SELECT change_id, bool_or(exception_type = '{MISSING_APPROVAL}') AS missing FROM x
+  WHERE change_id IS NOT NULL GROUP BY change_id)
+"""
+
+
+def _sql_rule(label: str) -> str:
+    return _sql_base() + f"SELECT * FROM x WHERE exception_type = '{label}'"
+
+
+def _sql_dates() -> str:
+    from controlscope.plans import sql_parts as q
+    return q.iso("rts") + " AS request_date, " + q.iso("ats") + " AS approval_date, " + q.iso("its") + " AS implementation_date"
+
+
+COERCE_TIMESTAMPS_SQL = _sql_base() + "SELECT row_id, rts AS request_ts, ats AS approval_ts, its AS implementation_ts FROM p"
+SAMPLE_SIZE_SQL = _sql_base() + "SELECT pop AS population, target FROM sz"
+EMERGENCY_SQL = _sql_base() + f"SELECT row_id, change_id, is_emergency, '{TARGETED}' AS selection_method FROM p WHERE emergency"
+RANDOM_FILL_SQL = _sql_base() + """SELECT row_id, change_id, selection_method FROM s0
+WHERE selection_method = 'Random Sample (seed=42)'"""
+SAMPLE_SQL = _sql_base() + """SELECT sample_number, row_id, change_id, description, category, is_emergency,
+  selection_method FROM s"""
+SAMPLING_METHOD_SQL = _sql_base() + """SELECT pop AS population, target AS target_size, e AS targeted,
+  k AS random_count, 42 AS seed,
+  'Illustrative risk-based sampling | Population: ' || pop || ' | Sample Size: ' || target
+  || ' | Emergency (targeted): ' || e || ' | Random: ' || k || ' | Random seed: 42' AS method FROM kk"""
+MISSING_APPROVAL_SQL = _sql_rule(MISSING_APPROVAL)
+SOD_REQUESTER_SQL = _sql_rule(SOD_REQUESTER)
+SOD_APPROVER_SQL = _sql_rule(SOD_APPROVER)
+BEFORE_APPROVAL_SQL = _sql_rule(BEFORE_APPROVAL)
+SAME_DAY_SQL = _sql_rule(SAME_DAY)
+NOT_TESTED_SQL = _sql_rule(NOT_TESTED)
+NO_IMPL_DATE_SQL = _sql_rule(NO_IMPL_DATE)
+WORKPAPER_SQL = _sql_base() + f"""SELECT s.sample_number, s.row_id, s.change_id, s.description, s.category,
+  s.is_emergency, s.selection_method,
+  CASE WHEN coalesce(f.missing, false) THEN '{APPROVAL_MISSING_MARK}'
+       WHEN s.approved_by IS NOT NULL THEN 'Yes' ELSE '' END AS approval_documented,
+  '' AS testing_evidence, '' AS sod_verified, '' AS impl_date_matches,
+  CASE WHEN f.change_id IS NOT NULL THEN '{EXCEPTION_NOTE}' ELSE '' END AS auditor_notes,
+  '' AS workpaper_conclusion, '' AS auditor_initials, '' AS review_date
+FROM s LEFT JOIN flags f ON f.change_id = s.change_id"""
+LISTING_SQL = _sql_base() + f"""SELECT row_id, change_id, description, category, requested_by, approved_by,
+  implemented_by, {_sql_dates()}, status, is_emergency, tested FROM p"""
+EVIDENCE_SQL = _sql_base() + f"""SELECT sample_number, row_id, change_id, requested_by, approved_by,
+  implemented_by, {_sql_dates()}, status, tested FROM s"""
+SUMMARY_SQL = _sql_base() + f"""SELECT '{AUDIT_PERIOD}' AS audit_period, pop AS population,
+  e AS emergency_changes, pop - e AS normal_changes, (SELECT count(*) FROM s) AS sample_size_selected,
+  e AS targeted, k AS random_count, (SELECT count(*) FROM x) AS exceptions,
+  'Illustrative risk-based sampling | Population: ' || pop || ' | Sample Size: ' || target
+  || ' | Emergency (targeted): ' || e || ' | Random: ' || k || ' | Random seed: 42' AS sampling_method,
+  DATE '2026-06-30' AS run_date FROM kk"""
+QUALITY_SQL = _sql_base() + " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, 'null' AS issue, count(*) FILTER (WHERE {c} IS NULL) AS n FROM p"
+     for c in ("change_id", "requested_by", "approved_by", "implemented_by", "status")]
+    + [f"SELECT '{c}', 'missing_or_bad', count(*) FILTER (WHERE {t} IS NULL) FROM p"
+       for c, t in (("request_date", "rts"), ("approval_date", "ats"), ("implementation_date", "its"))]
+)

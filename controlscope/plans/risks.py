@@ -431,3 +431,152 @@ def format_dates_job(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).select(
         "row_id", iso_date_text(parse_timestamp("mitigation_due_date")).alias("due_date_text")
     )
+
+
+# DuckDB statements of what the queries return, written independently of the
+# Spark code above and used as checks in the tests.
+
+def _sql_base() -> str:
+    from controlscope.plans import sql_parts as q
+    factors = " ".join(f"WHEN '{k}' THEN {v}" for k, v in CONTROL_FACTORS.items())
+    lik_labels = " ".join(f"WHEN {i} THEN '{v}'" for i, v in enumerate(LIKELIHOOD_LABELS, start=1))
+    imp_labels = " ".join(f"WHEN {i} THEN '{v}'" for i, v in enumerate(IMPACT_LABELS, start=1))
+    eff = q.norm("control_effectiveness")
+    return f"""
+WITH c AS (
+  SELECT *, {q.number('likelihood')} AS lik, {q.number('impact')} AS imp FROM risk_register),
+c2 AS (
+  SELECT *, coalesce(lik BETWEEN 1 AND 5, false) AS lik_ok, coalesce(imp BETWEEN 1 AND 5, false) AS imp_ok FROM c),
+v AS (
+  SELECT *, lik * imp AS inherent, CAST(CASE {eff} {factors} ELSE 0.0 END AS DOUBLE) AS factor,
+    {eff} AS eff, {q.norm('status')} AS st, {q.ts('mitigation_due_date')} AS due
+  FROM c2 WHERE lik_ok AND imp_ok),
+s AS (
+  SELECT *, round_even(inherent * (1 - factor), 1) AS residual,
+    CAST(coalesce(floor((epoch({q.AS_OF_TS}) - epoch(due)) / 86400), 0) AS INTEGER) AS days_late,
+    CASE WHEN lik = floor(lik) THEN CASE CAST(lik AS INTEGER) {lik_labels} END END AS lik_label,
+    CASE WHEN imp = floor(imp) THEN CASE CAST(imp AS INTEGER) {imp_labels} END END AS imp_label
+  FROM v),
+sc AS (
+  SELECT *, {q.rating('inherent')} AS inherent_rating, {q.rating('residual')} AS residual_rating,
+    (due IS NOT NULL AND days_late > 0 AND st NOT IN ('closed', 'resolved')) AS overdue
+  FROM s),
+x AS (
+  SELECT row_id, risk_id, residual AS residual_score, '{NO_OWNER}' AS exception_type, 'High' AS severity
+    FROM sc WHERE {q.norm('owner')} = ''
+  UNION ALL SELECT row_id, risk_id, residual, '{NO_CONTROLS}', 'High'
+    FROM sc WHERE {q.norm('control_description')} = '' OR eff IN ('', 'none')
+  UNION ALL SELECT row_id, risk_id, residual, '{OVERDUE}',
+    CASE WHEN days_late > 90 THEN 'Critical' WHEN days_late > 30 THEN 'High' ELSE 'Medium' END
+    FROM sc WHERE overdue
+  UNION ALL SELECT row_id, risk_id, residual, '{WEAK_CONTROLS}', 'Critical'
+    FROM sc WHERE residual >= 10 AND eff IN ('none', 'low')
+  UNION ALL SELECT row_id, risk_id, residual, '{STALE}', 'Critical' FROM sc WHERE days_late > 90 AND st = 'open'),
+reg AS (
+  SELECT row_number() OVER (ORDER BY residual DESC, risk_id ASC NULLS FIRST, row_id ASC) AS rank, * FROM sc),
+grid AS (SELECT l.i AS likelihood, m.i AS impact FROM range(1, 6) l(i), range(1, 6) m(i)),
+cells AS (
+  SELECT CAST(floor(lik) AS INTEGER) AS likelihood, CAST(floor(imp) AS INTEGER) AS impact, count(*) AS n,
+    list(coalesce(risk_id, '') ORDER BY rank) AS ids
+  FROM reg GROUP BY 1, 2),
+hm AS (
+  SELECT CAST(g.likelihood AS INTEGER) AS likelihood, CAST(g.impact AS INTEGER) AS impact,
+    CAST(g.likelihood * g.impact AS INTEGER) AS inherent_score, coalesce(c.n, 0) AS risk_count,
+    coalesce(c.ids, []) AS risk_ids
+  FROM grid g LEFT JOIN cells c ON c.likelihood = g.likelihood AND c.impact = g.impact)
+"""
+
+
+def _sql_rule(label: str) -> str:
+    return _sql_base() + f"SELECT * FROM x WHERE exception_type = '{label}'"
+
+
+def _sql_format_dates() -> str:
+    from controlscope.plans import sql_parts as q
+    return f"SELECT row_id, {q.iso(q.ts('mitigation_due_date'))} AS due_date_text FROM risk_register"
+
+
+def _sql_control_factor() -> str:
+    from controlscope.plans import sql_parts as q
+    factors = " ".join(f"WHEN '{k}' THEN {v}" for k, v in CONTROL_FACTORS.items())
+    f = f"CAST(CASE {q.norm('control_effectiveness')} {factors} ELSE 0.0 END AS DOUBLE)"
+    return (f"SELECT row_id, control_effectiveness, {f} AS control_factor, "
+            f"CAST({f} * 100 AS INTEGER) AS risk_reduction_pct FROM risk_register")
+
+
+def _sql_matrix() -> str:
+    from controlscope.plans import sql_parts as q
+    cols = []
+    for k in range(1, 6):
+        cols.append(f"CAST(likelihood * {k} AS INTEGER) AS score_{k}")
+        cols.append(f"{q.rating(f'likelihood * {k}')} AS rating_{k}")
+        cols.append(f"sum(risk_count) FILTER (WHERE impact = {k}) AS count_{k}")
+    labels = " ".join(f"WHEN {i} THEN '{v}'" for i, v in enumerate(LIKELIHOOD_LABELS, start=1))
+    return _sql_base() + f"""SELECT likelihood, CASE likelihood {labels} END AS likelihood_label,
+  {", ".join(cols)} FROM hm GROUP BY likelihood"""
+
+
+def _sql_quality() -> str:
+    from controlscope.plans import sql_parts as q
+    levels = ", ".join(f"'{k}'" for k in CONTROL_FACTORS)
+    due = q.norm("mitigation_due_date")
+    return _sql_base() + f"""
+SELECT 'likelihood' AS column_name, 'unparseable' AS issue, count(*) FILTER (WHERE likelihood IS NOT NULL AND lik IS NULL) AS n FROM c2
+UNION ALL SELECT 'likelihood', 'out_of_range', count(*) FILTER (WHERE lik IS NOT NULL AND NOT lik_ok) FROM c2
+UNION ALL SELECT 'impact', 'unparseable', count(*) FILTER (WHERE impact IS NOT NULL AND imp IS NULL) FROM c2
+UNION ALL SELECT 'impact', 'out_of_range', count(*) FILTER (WHERE imp IS NOT NULL AND NOT imp_ok) FROM c2
+UNION ALL SELECT 'control_effectiveness', 'invalid',
+  count(*) FILTER (WHERE {q.norm('control_effectiveness')} NOT IN ({levels})) FROM c2
+UNION ALL SELECT 'mitigation_due_date', 'missing', count(*) FILTER (WHERE {due} = '') FROM c2
+UNION ALL SELECT 'mitigation_due_date', 'unparseable',
+  count(*) FILTER (WHERE {due} <> '' AND {q.ts('mitigation_due_date')} IS NULL) FROM c2
+UNION ALL SELECT 'row', 'skipped', count(*) FILTER (WHERE NOT (lik_ok AND imp_ok)) FROM c2"""
+
+
+COERCE_SCALE_SQL = _sql_base() + """SELECT row_id, lik AS likelihood, imp AS impact,
+  lik_ok AS likelihood_in_range, imp_ok AS impact_in_range FROM c2"""
+VALID_ROWS_SQL = _sql_base() + "SELECT row_id, risk_id, lik AS likelihood, imp AS impact FROM sc"
+RATING_BANDS_SQL = _sql_base() + "SELECT row_id, inherent AS inherent_score, inherent_rating FROM sc"
+INHERENT_SQL = _sql_base() + "SELECT row_id, risk_id, inherent AS inherent_score, inherent_rating FROM sc"
+CONTROL_FACTOR_SQL = _sql_control_factor()
+RESIDUAL_SQL = _sql_base() + """SELECT row_id, inherent AS inherent_score, inherent_rating,
+  factor AS control_factor, residual AS residual_score, residual_rating FROM sc"""
+LABELS_SQL = _sql_base() + "SELECT row_id, lik_label AS likelihood_label, imp_label AS impact_label FROM sc"
+SCORED_REGISTER_SQL = _sql_base() + """SELECT rank, row_id, risk_id, risk_description, category,
+  lik AS likelihood, lik_label AS likelihood_label, imp AS impact, imp_label AS impact_label,
+  inherent AS inherent_score, inherent_rating, control_description, control_effectiveness,
+  factor AS control_factor, CAST(factor * 100 AS INTEGER) AS risk_reduction_pct,
+  residual AS residual_score, residual_rating, owner,
+  coalesce(strftime(due, '%Y-%m-%d'), '') AS mitigation_due_date, status FROM reg"""
+OVERDUE_DAYS_SQL = _sql_base() + "SELECT row_id, days_late, overdue AS is_overdue FROM sc"
+NO_OWNER_SQL = _sql_rule(NO_OWNER)
+NO_CONTROLS_SQL = _sql_rule(NO_CONTROLS)
+OVERDUE_SQL = _sql_rule(OVERDUE)
+WEAK_CONTROLS_SQL = _sql_rule(WEAK_CONTROLS)
+STALE_SQL = _sql_rule(STALE)
+HEAT_MAP_SQL = _sql_base() + "SELECT * FROM hm"
+HEAT_MATRIX_SQL = _sql_matrix()
+SUMMARY_SQL = _sql_base() + f"""SELECT DATE '2026-06-30' AS report_date, count(*) AS total_risks,
+  count(*) FILTER (WHERE residual_rating = 'Critical') AS residual_critical,
+  count(*) FILTER (WHERE residual_rating = 'High') AS residual_high,
+  count(*) FILTER (WHERE residual_rating = 'Medium') AS residual_medium,
+  count(*) FILTER (WHERE residual_rating = 'Low') AS residual_low,
+  count(*) FILTER (WHERE residual_rating = 'Unknown') AS residual_unknown,
+  count(*) FILTER (WHERE eff IN ('none', '')) AS no_controls,
+  count(*) FILTER (WHERE {{owner}} = '') AS no_owner,
+  (SELECT count(*) FROM x WHERE contains(exception_type, 'Overdue')) AS overdue_mitigations,
+  (SELECT count(DISTINCT row_id) FROM x WHERE exception_type = '{OVERDUE}') AS overdue_risks,
+  (SELECT count(*) FROM x) AS total_exceptions,
+  round_even(avg(inherent), 1) AS avg_inherent, round_even(avg(residual), 1) AS avg_residual,
+  CAST(round_even(avg(CAST(factor * 100 AS INTEGER)), 0) AS INTEGER) AS avg_reduction_pct
+FROM sc"""
+QUALITY_SQL = _sql_quality()
+FORMAT_DATES_SQL = _sql_format_dates()
+
+
+def _fill_owner() -> str:
+    from controlscope.plans import sql_parts as q
+    return SUMMARY_SQL.replace("{owner}", q.norm("owner"))
+
+
+SUMMARY_SQL = _fill_owner()
