@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from controlscope.functions.sqltext import ident, lit
 from controlscope.functions.text import _col
 
 # Risk rating bands on a likelihood x impact score; inclusive bounds.
@@ -35,6 +36,17 @@ AGING_LABELS: tuple[str, ...] = tuple(b[2] for b in AGING_BANDS) + (UNKNOWN,)
 def band_label(c: Column | str, bands: Sequence[tuple], otherwise: str = UNKNOWN) -> Column:
     """Label of the first inclusive band holding the value; ``otherwise`` for
     null and for values in no band."""
+    if isinstance(c, str):
+        v = ident(c)
+        arms = []
+        for lo, hi, label in bands:
+            conds = [f"{v} IS NOT NULL"]
+            if lo is not None:
+                conds.append(f"{v} >= {lo}")
+            if hi is not None:
+                conds.append(f"{v} <= {hi}")
+            arms.append(f"WHEN {' AND '.join(conds)} THEN {lit(label)}")
+        return F.expr(f"CASE {' '.join(arms)} ELSE {lit(otherwise)} END")
     v = _col(c)
     expr = None
     for lo, hi, label in bands:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from controlscope.functions.text import _col, strip_ws
+from controlscope.functions.sqltext import ident, raw
+from controlscope.functions.text import _col, strip_sql, strip_ws
 
 # ISO date with optional time and optional zone (the zone is dropped and the
 # wall-clock time kept): 2026-05-20, 2026-5-2, 2026-05-20 08:15:00,
@@ -52,6 +53,46 @@ def _make(y: Column, m: Column, d: Column, hh: Column | None = None,
     )
 
 
+def _sql_part(s: str, pattern: str, idx: int) -> str:
+    return f"try_cast(regexp_extract({s}, {raw(pattern)}, {idx}) AS INT)"
+
+
+def _sql_short_year(s: str) -> str:
+    yy = _sql_part(s, US_DATE_SHORT_YEAR, 3)
+    return f"(CASE WHEN {yy} >= {CENTURY_PIVOT} THEN {yy} + 1900 ELSE {yy} + 2000 END)"
+
+
+def timestamp_sql(x: str) -> str:
+    """SQL text of ``parse_timestamp`` over the SQL expression ``x``."""
+    s = strip_sql(x)
+    iso = ", ".join(
+        [_sql_part(s, ISO_TIMESTAMP, i) for i in (1, 2, 3)]
+        + [f"coalesce({_sql_part(s, ISO_TIMESTAMP, i)}, 0)" for i in (4, 5, 6)]
+    )
+    us_long = ", ".join(_sql_part(s, US_DATE_LONG_YEAR, i) for i in (3, 1, 2))
+    us_short = ", ".join([_sql_short_year(s)] + [_sql_part(s, US_DATE_SHORT_YEAR, i) for i in (1, 2)])
+    return (
+        f"CAST(CASE WHEN {s} RLIKE {raw(ISO_TIMESTAMP)} THEN try_make_timestamp_ntz({iso}) "
+        f"WHEN {s} RLIKE {raw(US_DATE_LONG_YEAR)} THEN try_make_timestamp_ntz({us_long}, 0, 0, 0) "
+        f"WHEN {s} RLIKE {raw(US_DATE_SHORT_YEAR)} THEN try_make_timestamp_ntz({us_short}, 0, 0, 0) "
+        f"END AS TIMESTAMP_NTZ)"
+    )
+
+
+def date_sql(x: str) -> str:
+    """SQL text of ``parse_date`` over the SQL expression ``x``."""
+    s = strip_sql(x)
+    iso = ", ".join(_sql_part(s, ISO_DATE, i) for i in (1, 2, 3))
+    us_long = ", ".join(_sql_part(s, US_DATE_LONG_YEAR, i) for i in (3, 1, 2))
+    us_short = ", ".join([_sql_short_year(s)] + [_sql_part(s, US_DATE_SHORT_YEAR, i) for i in (1, 2)])
+    return (
+        f"CAST(CASE WHEN {s} RLIKE {raw(ISO_DATE)} THEN try_make_timestamp_ntz({iso}, 0, 0, 0) "
+        f"WHEN {s} RLIKE {raw(US_DATE_LONG_YEAR)} THEN try_make_timestamp_ntz({us_long}, 0, 0, 0) "
+        f"WHEN {s} RLIKE {raw(US_DATE_SHORT_YEAR)} THEN try_make_timestamp_ntz({us_short}, 0, 0, 0) "
+        f"END AS DATE)"
+    )
+
+
 def parse_timestamp(c: Column | str) -> Column:
     """Parse a login, change or due timestamp; null when it does not parse.
 
@@ -59,6 +100,8 @@ def parse_timestamp(c: Column | str) -> Column:
     ``T`` and ``HH:mm:ss`` and an optional ``Z`` or numeric offset, ``M/d/yyyy``
     and ``M/d/yy``. Only real calendar dates and clock times pass.
     """
+    if isinstance(c, str):
+        return F.expr(timestamp_sql(ident(c)))
     s = strip_ws(_col(c))
     iso = _make(
         _part(s, ISO_TIMESTAMP, 1), _part(s, ISO_TIMESTAMP, 2), _part(s, ISO_TIMESTAMP, 3),
@@ -84,6 +127,8 @@ def parse_date(c: Column | str) -> Column:
 
     Any other text, a time part or an impossible date gives null.
     """
+    if isinstance(c, str):
+        return F.expr(date_sql(ident(c)))
     s = strip_ws(_col(c))
     iso = _make(_part(s, ISO_DATE, 1), _part(s, ISO_DATE, 2), _part(s, ISO_DATE, 3))
     us_long = _make(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from controlscope.functions.sqltext import ident, raw
+
 # Unicode white space (Java's White_Space property) plus the ASCII
 # information separators 0x1C-0x1F, which Python's str.strip also removes.
 _EDGE_WS = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
@@ -19,9 +21,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_sql(x: str) -> str:
+    """SQL text of ``strip_ws`` over the SQL expression ``x``."""
+    return f"regexp_replace({x}, {raw(_EDGE_WS)}, '')"
+
+
+def norm_sql(x: str) -> str:
+    """SQL text of ``norm`` over the SQL expression ``x``."""
+    return f"lower({strip_sql(f'coalesce({x}, {chr(39)}{chr(39)})')})"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    if isinstance(c, str):
+        return F.expr(strip_sql(ident(c)))
+    return F.regexp_replace(c, _EDGE_WS, "")
 
 
 def norm(c: Column | str) -> Column:
@@ -29,7 +43,9 @@ def norm(c: Column | str) -> Column:
 
     Never null and idempotent: ``norm(norm(x)) == norm(x)``.
     """
-    return F.lower(strip_ws(F.coalesce(_col(c), F.lit(""))))
+    if isinstance(c, str):
+        return F.expr(norm_sql(ident(c)))
+    return F.lower(strip_ws(F.coalesce(c, F.lit(""))))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -82,5 +82,6 @@ def empty_like(df: DataFrame) -> DataFrame:
 
 
 def text(*parts: Column | str) -> Column:
-    """Concatenate message parts, treating null parts as empty text."""
-    return F.concat(*[F.coalesce(_lit(p).cast("string"), F.lit("")) for p in parts])
+    """Concatenate message parts (literal strings or string Columns), treating
+    null parts as empty text."""
+    return F.concat_ws("", *[_lit(p) for p in parts])

@@ -68,13 +68,10 @@ def _in_scale(c: Column) -> Column:
     return F.coalesce(c.between(SCALE_MIN, SCALE_MAX), F.lit(False))
 
 
-def _label(value: Column, labels: Sequence[str]) -> Column:
-    whole = value == F.floor(value)
-    expr = None
-    for i, lab in enumerate(labels, start=1):
-        cond = whole & (value == i)
-        expr = F.when(cond, lab) if expr is None else expr.when(cond, lab)
-    return expr
+def _label(value: str, labels: Sequence[str]) -> Column:
+    """Scale label of a whole value 1..5 of the named column; null otherwise."""
+    arms = " ".join(f"WHEN {value} = {i} THEN '{lab}'" for i, lab in enumerate(labels, start=1))
+    return F.expr(f"CASE WHEN {value} = floor({value}) THEN CASE {arms} END END")
 
 
 def coerce(df: DataFrame) -> DataFrame:
@@ -109,8 +106,8 @@ def score(df: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
         factor.alias("control_factor"),
         (factor * 100).cast("int").alias("risk_reduction_pct"),
         residual.alias("residual_score"),
-        _label(lik, LIKELIHOOD_LABELS).alias("likelihood_label"),
-        _label(imp, IMPACT_LABELS).alias("impact_label"),
+        _label("likelihood_num", LIKELIHOOD_LABELS).alias("likelihood_label"),
+        _label("impact_num", IMPACT_LABELS).alias("impact_label"),
         eff.alias("_eff"),
         norm("status").alias("_status"),
         due.alias("due_ts"),
@@ -252,7 +249,7 @@ def heat_matrix(cells: DataFrame) -> DataFrame:
         *[F.sum(F.when(F.col("impact") == k, F.col("risk_count"))).alias(f"_c{k}")
           for k in range(SCALE_MIN, SCALE_MAX + 1)]
     )
-    label = _label(F.col("likelihood").cast("double"), LIKELIHOOD_LABELS)
+    label = _label("likelihood", LIKELIHOOD_LABELS)
     return wide.select("likelihood", label.alias("likelihood_label"), *cols).orderBy(
         F.col("likelihood").desc()
     )
