@@ -8,7 +8,7 @@ depends on the session time zone: results are wall-clock ``timestamp_ntz``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from controlscope.functions.sqltext import ident, raw
@@ -159,3 +159,62 @@ def whole_days_floored(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (toward minus infinity)."""
     secs = F.timestamp_diff("SECOND", start, end)
     return F.floor(secs / F.lit(86400)).cast("int")
+
+
+# Table-level parsing ---------------------------------------------------------
+#
+# Parsing one value needs its stripped text, its layout and its digit runs.
+# Computing them as separate, successive projections keeps each one evaluated
+# once per row (Catalyst does not inline a non-trivial expression that is used
+# several times), instead of repeating the regular expressions inside every
+# branch of one large CASE.
+
+_DIGITS = r"\d+"
+
+
+def _layouts(date_only: bool) -> list[tuple[int, str]]:
+    first = ISO_DATE if date_only else ISO_TIMESTAMP
+    return [(1, first), (2, US_DATE_LONG_YEAR), (3, US_DATE_SHORT_YEAR)]
+
+
+def _add_parsed(df: DataFrame, targets: dict[str, str], date_only: bool) -> DataFrame:
+    names = list(targets.items())
+    stripped = df.select("*", *[strip_ws(src).alias(f"_p{i}_s") for i, (_, src) in enumerate(names)])
+    staged = []
+    for i, _ in enumerate(names):
+        s = f"`_p{i}_s`"
+        kind = " ".join(f"WHEN {s} RLIKE {raw(p)} THEN {k}" for k, p in _layouts(date_only))
+        staged.append(F.expr(f"CASE {kind} END").alias(f"_p{i}_k"))
+        staged.append(F.expr(f"regexp_extract_all({s}, {raw(_DIGITS)}, 0)").alias(f"_p{i}_n"))
+    parts = stripped.select("*", *staged)
+    outs = []
+    for i, (out, _) in enumerate(names):
+        k, n = f"`_p{i}_k`", f"`_p{i}_n`"
+
+        def num(j: int, n: str = n) -> str:
+            return f"try_cast(try_element_at({n}, {j}) AS INT)"
+
+        yy = num(3)
+        short_year = f"(CASE WHEN {yy} >= {CENTURY_PIVOT} THEN {yy} + 1900 ELSE {yy} + 2000 END)"
+        iso_time = "0, 0, 0" if date_only else f"coalesce({num(4)}, 0), coalesce({num(5)}, 0), coalesce({num(6)}, 0)"
+        expr = (
+            f"CASE {k} WHEN 1 THEN try_make_timestamp_ntz({num(1)}, {num(2)}, {num(3)}, {iso_time}) "
+            f"WHEN 2 THEN try_make_timestamp_ntz({num(3)}, {num(1)}, {num(2)}, 0, 0, 0) "
+            f"WHEN 3 THEN try_make_timestamp_ntz({short_year}, {num(1)}, {num(2)}, 0, 0, 0) END"
+        )
+        typ = "DATE" if date_only else "TIMESTAMP_NTZ"
+        outs.append(F.expr(f"CAST({expr} AS {typ})").alias(out))
+    temps = [c for i in range(len(names)) for c in (f"_p{i}_s", f"_p{i}_k", f"_p{i}_n")]
+    return parts.select("*", *outs).drop(*temps)
+
+
+def add_timestamps(df: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Add ``parse_timestamp`` of each source column as a new column
+    (``{new_name: source_column}``), evaluating each regular expression once
+    per value."""
+    return _add_parsed(df, targets, date_only=False)
+
+
+def add_dates(df: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Add ``parse_date`` of each source column as a new column."""
+    return _add_parsed(df, targets, date_only=True)

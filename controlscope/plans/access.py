@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.functions.dates import iso_date_text, parse_timestamp, whole_days_truncated
+from controlscope.functions.dates import add_timestamps, iso_date_text, whole_days_truncated
 from controlscope.functions.text import norm
 from controlscope.operators.dedupe import first_per_key
 from controlscope.operators.fanout import Rule, fan_out, text
@@ -81,13 +81,13 @@ def classify(df: DataFrame, cfg: AccessConfig = AccessConfig()) -> DataFrame:
     for k in keywords:
         privileged = privileged | role.contains(k)
     level = norm("access_level")
-    login = parse_timestamp("last_login")
+    df = add_timestamps(df, {"last_login_ts": "last_login"})
+    login = F.col("last_login_ts")
     days = F.greatest(
         F.lit(0), F.coalesce(whole_days_truncated(login, _as_of(cfg)), F.lit(NO_LOGIN_DAYS))
     ).cast("int")
     return df.select(
         "*",
-        login.alias("last_login_ts"),
         days.alias("days_since_login"),
         privileged.alias("is_privileged"),
         F.coalesce(F.col("system").isin(*cfg.high_risk_systems), F.lit(False)).alias("is_high_risk_system"),
@@ -248,9 +248,9 @@ def kpis(df: DataFrame, findings_df: DataFrame) -> DataFrame:
 
 def listing(df: DataFrame) -> DataFrame:
     """Population listing with an ISO login date and no derived columns."""
-    return df.select(
+    return add_timestamps(df, {"_login_ts": "last_login"}).select(
         "row_id", "user_id", "name", "email", "department", "role", "system", "access_level",
-        iso_date_text(parse_timestamp("last_login")).alias("last_login"),
+        iso_date_text("_login_ts").alias("last_login"),
         "status", "mfa_enabled",
     )
 

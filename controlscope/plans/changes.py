@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.functions.dates import iso_date_text, parse_timestamp
+from controlscope.functions.dates import add_timestamps, iso_date_text
 from controlscope.functions.text import norm
 from controlscope.operators.fanout import Rule, fan_out, text
 from controlscope.operators.profile import quality_profile, severity_counts
@@ -64,11 +64,13 @@ def random_label(seed: int) -> str:
 
 def prepare(df: DataFrame) -> DataFrame:
     """Add parsed timestamps, normalised people and the emergency flag."""
-    return df.select(
+    parsed = add_timestamps(df, {
+        "request_ts": "request_date",
+        "approval_ts": "approval_date",
+        "implementation_ts": "implementation_date",
+    })
+    return parsed.select(
         "*",
-        parse_timestamp("request_date").alias("request_ts"),
-        parse_timestamp("approval_date").alias("approval_ts"),
-        parse_timestamp("implementation_date").alias("implementation_ts"),
         norm("requested_by").alias("_req"),
         norm("approved_by").alias("_app"),
         norm("implemented_by").alias("_imp"),
@@ -223,12 +225,14 @@ def workpaper(sample_df: DataFrame, exceptions_df: DataFrame) -> DataFrame:
 
 def listing(df: DataFrame) -> DataFrame:
     """The full log with ISO dates ('' when a date does not parse)."""
-    return df.select(
+    parsed = add_timestamps(df, {"_rts": "request_date", "_ats": "approval_date",
+                                 "_its": "implementation_date"})
+    return parsed.select(
         "row_id", "change_id", "description", "category", "requested_by", "approved_by",
         "implemented_by",
-        iso_date_text(parse_timestamp("request_date")).alias("request_date"),
-        iso_date_text(parse_timestamp("approval_date")).alias("approval_date"),
-        iso_date_text(parse_timestamp("implementation_date")).alias("implementation_date"),
+        iso_date_text("_rts").alias("request_date"),
+        iso_date_text("_ats").alias("approval_date"),
+        iso_date_text("_its").alias("implementation_date"),
         "status", "is_emergency", "tested",
     )
 

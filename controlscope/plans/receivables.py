@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from controlscope.functions.amounts import MONEY, parse_amount
 from controlscope.functions.bands import AGING_LABELS, aging_bucket
-from controlscope.functions.dates import iso_date_text, parse_date
+from controlscope.functions.dates import add_dates, iso_date_text
 from controlscope.functions.text import norm, strip_ws
 from controlscope.operators.fanout import Rule, fan_out, text
 from controlscope.operators.profile import quality_profile, severity_counts
@@ -112,14 +112,15 @@ def normalize(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     Customer and invoice are stripped (case kept; null becomes a fixed
     label), dates and amounts cleansed, status normalised."""
-    src = conform(df, passthrough=(*keys, "row_id"))
+    src = add_dates(conform(df, passthrough=(*keys, "row_id")),
+                    {"_invoice_dt": "invoice_date", "_due_dt": "due_date"})
     return src.select(
         *[F.col(k) for k in keys],
         "row_id",
         F.coalesce(strip_ws("customer"), F.lit(UNKNOWN_CUSTOMER)).alias("customer"),
         F.coalesce(strip_ws("invoice_number"), F.lit(UNKNOWN_INVOICE)).alias("invoice_number"),
-        parse_date("invoice_date").alias("invoice_date"),
-        parse_date("due_date").alias("due_date"),
+        F.col("_invoice_dt").alias("invoice_date"),
+        F.col("_due_dt").alias("due_date"),
         parse_amount("balance").alias("balance"),
         norm("status").alias("status"),
     )
@@ -370,9 +371,8 @@ def _aged(spark: SparkSession, folder: str, cfg: AgingConfig = AgingConfig()) ->
 
 
 def parse_dates_job(spark: SparkSession, folder: str) -> DataFrame:
-    df = conform(_load(spark, folder))
-    return df.select("row_id", parse_date("invoice_date").alias("invoice_dt"),
-                     parse_date("due_date").alias("due_dt"))
+    df = add_dates(conform(_load(spark, folder)), {"invoice_dt": "invoice_date", "due_dt": "due_date"})
+    return df.select("row_id", "invoice_dt", "due_dt")
 
 
 def parse_amounts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from controlscope.functions.amounts import parse_number
 from controlscope.functions.bands import RISK_BANDS, risk_rating
-from controlscope.functions.dates import iso_date_text, parse_timestamp, whole_days_floored
+from controlscope.functions.dates import add_timestamps, iso_date_text, whole_days_floored
 from controlscope.functions.text import norm
 from controlscope.operators.fanout import Rule, fan_out, text
 from controlscope.operators.profile import quality_profile, severity_counts
@@ -91,14 +91,17 @@ def score(df: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     """Coerce, keep valid rows, and add scores, ratings, labels and the
     overdue facts."""
     c = coerce(df)
-    valid = c.where(F.col("likelihood_in_range") & F.col("impact_in_range"))
+    valid = add_timestamps(
+        c.where(F.col("likelihood_in_range") & F.col("impact_in_range")),
+        {"due_ts": "mitigation_due_date"},
+    )
     lik, imp = F.col("likelihood_num"), F.col("impact_num")
     eff = norm("control_effectiveness")
     factor_map = F.create_map(*[x for k, v in CONTROL_FACTORS.items() for x in (F.lit(k), F.lit(v))])
     factor = F.coalesce(F.try_element_at(factor_map, eff), F.lit(0.0))
     inherent = lik * imp
     residual = F.bround(inherent * (F.lit(1.0) - factor), 1)
-    due = parse_timestamp("mitigation_due_date")
+    due = F.col("due_ts")
     days_late = F.coalesce(whole_days_floored(due, _as_of(cfg)), F.lit(0))
     return valid.select(
         "*",
@@ -110,7 +113,6 @@ def score(df: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
         _label("impact_num", IMPACT_LABELS).alias("impact_label"),
         eff.alias("_eff"),
         norm("status").alias("_status"),
-        due.alias("due_ts"),
         days_late.alias("days_late"),
     ).select(
         "*",
@@ -285,7 +287,7 @@ def executive_summary(scored: DataFrame, exceptions_df: DataFrame,
 def quality(df: DataFrame) -> DataFrame:
     """Unreadable and out-of-range scales, invalid effectiveness, missing and
     unreadable due dates, and rows skipped as invalid."""
-    c = coerce(df)
+    c = add_timestamps(coerce(df), {"_due_ts": "mitigation_due_date"})
     lik, imp = F.col("likelihood_num"), F.col("impact_num")
     due_text = norm("mitigation_due_date")
     return quality_profile(c, [
@@ -296,7 +298,7 @@ def quality(df: DataFrame) -> DataFrame:
         ("control_effectiveness", "invalid", ~norm("control_effectiveness").isin(*CONTROL_FACTORS)),
         ("mitigation_due_date", "missing", due_text == ""),
         ("mitigation_due_date", "unparseable",
-         (due_text != "") & parse_timestamp("mitigation_due_date").isNull()),
+         (due_text != "") & F.col("_due_ts").isNull()),
         ("row", "skipped", ~(F.col("likelihood_in_range") & F.col("impact_in_range"))),
     ])
 
@@ -425,8 +427,8 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_dates_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _load(spark, folder).select(
-        "row_id", iso_date_text(parse_timestamp("mitigation_due_date")).alias("due_date_text")
+    return add_timestamps(_load(spark, folder), {"_due_ts": "mitigation_due_date"}).select(
+        "row_id", iso_date_text("_due_ts").alias("due_date_text")
     )
 
 

@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    The audit rules are CPU-bound row work (regular expressions, parsing). A
+    small export that arrives as fewer splits than the cluster has task slots
+    is spread round-robin so every slot shares that work; a large table
+    already has enough splits and is read as it is."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def missing_columns(df: DataFrame, required: Sequence[str]) -> list[str]:
