@@ -101,10 +101,14 @@ def findings_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Audit every accepted export file as its own population and count its
     findings by severity (row_id is the record number in the file)."""
     parsed = csv_exports.parse_files(read_table(spark, folder, "raw_exports"))
+    # Parse once: the accepted files are checkpointed (reliable, in the
+    # session's checkpoint folder) and the four audits read that.
+    accepted = csv_exports.accepted_files(parsed).checkpoint(eager=True)
     key = ["export_id"]
 
     def recs(kind: str) -> DataFrame:
-        return csv_exports.records_of_kind(parsed, kind).withColumnRenamed("record_no", "row_id")
+        return csv_exports.records_of_kind(accepted, kind, accepted_only=False).withColumnRenamed(
+            "record_no", "row_id")
 
     acc = access.findings(recs("access"), keys=key).select(
         "export_id", F.lit("access").alias("kind"), F.col("risk_rating").alias("severity"))

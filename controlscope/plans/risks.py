@@ -579,3 +579,22 @@ def _fill_owner() -> str:
 
 
 SUMMARY_SQL = _fill_owner()
+
+
+def heat_members(scored: DataFrame) -> DataFrame:
+    """Heat-map membership as rows: one row per valid risk with its cell and
+    its rank inside the cell. Unlike the id arrays of ``heat_map``, this form
+    never gathers a crowded cell into one row."""
+    ranked = global_rank(scored.select(
+        "row_id", "risk_id", "residual_score",
+        F.floor("likelihood_num").cast("int").alias("likelihood"),
+        F.floor("impact_num").cast("int").alias("impact"),
+    ), rank_order())
+    return ranked.select(
+        "likelihood", "impact", F.col("rank").alias("register_rank"), "row_id",
+        F.coalesce(F.col("risk_id"), F.lit("")).alias("risk_id"),
+    )
+
+
+def heat_members_job(spark: SparkSession, folder: str) -> DataFrame:
+    return heat_members(_scored(spark, folder))

@@ -154,6 +154,17 @@ def _missing_list(names: Sequence[str], present: Sequence[Column]) -> Column:
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
+def missing_for_kind(kind: str, header: Column) -> Column:
+    """Required headers (or receivables fields) of one kind absent from a
+    header, in listed order."""
+    if kind == RECEIVABLES:
+        pos = _receivable_positions(header)
+        required = [f for f in receivables.FIELDS if f not in receivables.OPTIONAL]
+        return _missing_list(required, [pos[f].isNotNull() for f in required])
+    required = REQUIRED_BY_KIND[kind]
+    return _missing_list(required, [F.array_contains(header, c) for c in required])
+
+
 def missing_required(kind: Column, header: Column) -> Column:
     """Required headers (or receivables fields) absent, in listed order."""
     expr = None
@@ -167,6 +178,11 @@ def missing_required(kind: Column, header: Column) -> Column:
     return expr.otherwise(F.array(F.lit("kind")))
 
 
+def accepted_files(parsed: DataFrame) -> DataFrame:
+    """Parsed files whose header passes the check of their kind."""
+    return parsed.where(F.size(missing_required(F.col("kind"), F.col("header"))) == 0)
+
+
 def conform_files(parsed: DataFrame) -> DataFrame:
     """Per file: which required columns are missing and whether it passes."""
     return parsed.select(
@@ -199,7 +215,7 @@ def records_of_kind(parsed: DataFrame, kind: str, accepted_only: bool = True) ->
     record_no (also exposed as row_id for the audit rules)."""
     files = parsed.where(F.col("kind") == kind)
     if accepted_only:
-        files = files.where(F.size(missing_required(F.col("kind"), F.col("header"))) == 0)
+        files = files.where(F.size(missing_for_kind(kind, F.col("header"))) == 0)
     if kind == RECEIVABLES:
         pos = _receivable_positions(F.col("header"))
     else:
