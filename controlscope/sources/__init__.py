@@ -2,5 +2,6 @@
 report bundles written as CSV or Parquet datasets."""
 
 from controlscope.sources.tables import read_table, missing_columns, require_columns
+from controlscope.sources.csv_files import read_export_csv
 
-__all__ = ["read_table", "missing_columns", "require_columns"]
+__all__ = ["read_table", "missing_columns", "require_columns", "read_export_csv"]
