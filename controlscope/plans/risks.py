@@ -215,7 +215,9 @@ def heat_map(scored: DataFrame) -> DataFrame:
         ))).alias("_members"),
     )
     grid = _grid(scored.sparkSession)
-    return grid.join(F.broadcast(cells), ["likelihood", "impact"], "left").select(
+    # At most 25 cells, but their id arrays grow with the register: no
+    # broadcast hint here; adaptive execution broadcasts only if measured small.
+    return grid.join(cells, ["likelihood", "impact"], "left").select(
         "likelihood", "impact",
         (F.col("likelihood") * F.col("impact")).alias("inherent_score"),
         F.coalesce(F.col("risk_count"), F.lit(0)).cast("bigint").alias("risk_count"),
