@@ -25,13 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from controlscope.plans import access, changes, receivables, risks
 
-# Missing-value tokens turned into null (the usual CSV reader defaults).
-NULL_TOKENS = (
-    "", "NA", "N/A", "n/a", "null", "NULL", "None", "nan", "NaN", "-nan", "-NaN", "#N/A",
-    "#N/A N/A", "#NA", "<NA>", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
-)
-# 'None' is a valid control-effectiveness level, so it is kept under that header.
-NONE_KEPT_UNDER = "control_effectiveness"
+from controlscope.sources.tokens import NONE_KEPT_UNDER, NULL_TOKENS
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # One record: fields separated by commas, ended by a line break or the end.

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.sources.csv_exports import NONE_KEPT_UNDER, NULL_TOKENS
+from controlscope.sources.tokens import NONE_KEPT_UNDER, NULL_TOKENS
 
 
 def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True,
