@@ -19,7 +19,7 @@ from controlscope.functions.text import _col, strip_sql, strip_ws
 # 2026-05-20T08:15:00Z, 2026-05-20T08:15:00+02:00.
 ISO_TIMESTAMP = (
     r"^(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:[ T](\d{2}):(\d{2}):(\d{2})(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
 # Date-only layouts.
 ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"

@@ -1,8 +1,8 @@
 """Groups of repeated keys, represented by their first row.
 
-``min_by`` is a partial aggregate: every map task collapses its share of a
-key to one candidate before the shuffle, so a key holding a third of the
-table still ships one row per task.
+Counts and lowest order values are hash aggregates, collapsed by every map
+task before the shuffle, so a key holding a third of the table still ships one
+row per task. Only the few winning rows are then joined back to their columns.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ def first_per_key(
     """One row per key group with at least ``min_count`` rows: the keys, the
     ``carry`` columns of the row with the lowest ``order_col``, and the group
     size. Null keys form their own group (null equals null)."""
-    payload = F.struct(*[F.col(c) for c in carry])
-    grouped = df.groupBy(*[F.col(k) for k in keys]).agg(
-        F.count("*").alias(count_col),
-        F.min_by(payload, F.col(order_col)).alias("_first"),
-    )
+    first = df.groupBy(*keys).agg(F.count("*").alias(count_col), F.min(order_col).alias("_first"))
     if min_count > 1:
-        grouped = grouped.where(F.col(count_col) >= min_count)
-    return grouped.select(*keys, count_col, "_first.*")
+        first = first.where(F.col(count_col) >= min_count)
+    named = first.select(*[F.col(k).alias(f"_key_{k}") for k in keys], count_col, "_first")
+    found = F.col(order_col) == F.col("_first")
+    for k in keys:
+        found &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return df.join(named, found).select(*keys, count_col, *[c for c in carry if c not in keys]).dropDuplicates(list(keys))

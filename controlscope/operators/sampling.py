@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from controlscope.operators.ranking import global_rank
 
-# Up to this many rows the draw is a top-k (per-partition top-k, then merge);
-# beyond it an exact global rank is used so no single task holds the sample.
-TOP_K_LIMIT = 100_000
+# Leading hex digits of the hash that rows are counted by: 65,536 ranges.
+RANGE_DIGITS = 4
 
 
 def sample_target(population: int, override: int | None = None,
@@ -42,11 +41,24 @@ def hash_key(seed: int, key: Column) -> Column:
 
 
 def hash_sample(df: DataFrame, k: int, seed: int, key: Column, tie: Column) -> DataFrame:
-    """The ``k`` rows with the smallest seeded hash of ``key`` (ties by ``tie``)."""
+    """The ``k`` rows with the smallest seeded hash of ``key`` (ties by ``tie``).
+
+    Rows are counted by the leading digits of their hash, at most 65,536
+    counts. Ranges below the k-th row are taken whole, and only the range that
+    holds it is ranked, so no task holds the sample, whatever its size."""
     if k <= 0:
         return df.limit(0)
-    order = [hash_key(seed, key).asc(), tie.asc()]
-    if k <= TOP_K_LIMIT:
-        return df.orderBy(*order).limit(k)
-    ranked = global_rank(df, order, rank_col="_draw")
-    return ranked.where(F.col("_draw") <= k).drop("_draw")
+    hashed = df.withColumn("_hash", hash_key(seed, key)).withColumn("_range", F.substring("_hash", 1, RANGE_DIGITS))
+    below, edge = 0, None
+    for row in sorted(hashed.groupBy("_range").count().collect()):
+        if below + row["count"] > k:
+            edge = row["_range"]
+            break
+        below += row["count"]
+    if edge is None:
+        return df
+    whole = hashed.where(F.col("_range") < edge).select(*df.columns)
+    if below == k:
+        return whole
+    ranked = global_rank(hashed.where(F.col("_range") == edge), [F.col("_hash").asc(), tie.asc()], rank_col="_draw")
+    return whole.unionByName(ranked.where(F.col("_draw") <= k - below).select(*df.columns))

@@ -27,11 +27,17 @@ from controlscope.plans import access, changes, receivables, risks
 
 from controlscope.sources.tokens import NONE_KEPT_UNDER, NULL_TOKENS
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-# One record: fields separated by commas, ended by a line break or the end.
-RECORD = r"((?:" + _QUOTED + r"|[^\",\r\n]*+)(?:,(?:" + _QUOTED + r"|[^\",\r\n]*+))*+)(?:\r\n|\n|\r|$)"
+# Text up to a comma or the end of the record; a carriage return that no line
+# feed follows is part of it.
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+# A field is quoted only if it starts with a quote. It runs to its closing
+# quote, or to the end of the text without one; what follows is kept as it is.
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+(?:"|\z)' + _PLAIN + r'|(?!")' + _PLAIN + r")"
+# One record: fields separated by commas, ended by LF, CRLF or the end.
+RECORD = "(" + _ANY_FIELD + "(?:," + _ANY_FIELD + r")*+)(?:\r?\n|\z)"
 # One field, preceded by a comma (a comma is prepended to every record).
-FIELD = r",(" + _QUOTED + r"|[^\",]*+)"
+FIELD = ",(" + _ANY_FIELD + ")"
+_QUOTED = r'(?s)^"((?:[^"]++|"")*+)(?:"(.*))?$'
 BOM = "﻿"
 
 REQUIRED_BY_KIND: dict[str, tuple[str, ...]] = {
@@ -44,10 +50,8 @@ KINDS = ("access", "receivables", "changes", "risks")
 
 
 def _unquote(f: Column) -> Column:
-    return F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
-    ).otherwise(f)
+    inside = F.regexp_replace(F.regexp_extract(f, _QUOTED, 1), '""', '"')
+    return F.when(f.startswith('"'), F.concat(inside, F.regexp_extract(f, _QUOTED, 2))).otherwise(f)
 
 
 def split_records(content: Column) -> Column:
@@ -70,7 +74,7 @@ def parse_files(raw: DataFrame) -> DataFrame:
     )
     with_header = recs.select(
         "export_id", "kind", "file_name", "exported_at",
-        F.coalesce(split_fields(F.element_at("_recs", 1)), F.array().cast("array<string>")).alias("header"),
+        F.coalesce(split_fields(F.try_element_at("_recs", F.lit(1))), F.array().cast("array<string>")).alias("header"),
         F.coalesce(F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(1))),
                    F.array().cast("array<string>")).alias("_data"),
         F.size("_recs").alias("_n"),
@@ -83,7 +87,7 @@ def parse_files(raw: DataFrame) -> DataFrame:
             fields,
             lambda v, i: F.when(
                 F.array_contains(tokens, v)
-                & ~((v == F.lit("None")) & (F.element_at("header", i + 1) == F.lit(NONE_KEPT_UNDER))),
+                & ~((v == F.lit("None")) & F.try_element_at("header", i + 1).eqNullSafe(F.lit(NONE_KEPT_UNDER))),
                 F.lit(None).cast("string"),
             ).otherwise(v),
         )
@@ -106,7 +110,7 @@ def scan_cells(parsed: DataFrame) -> DataFrame:
         "export_id", "kind",
         F.col("record_no").cast("int").alias("record_no"),
         (F.col("_c") + 1).cast("int").alias("column_no"),
-        F.element_at("header", F.col("_c") + 1).alias("column_name"),
+        F.try_element_at("header", F.col("_c") + 1).alias("column_name"),
         "value",
     )
 
@@ -302,9 +306,13 @@ def resolve_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_receivable_files(_parsed(spark, folder))
 
 
-def export_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse, check and land every export file; report one row per file."""
+def export_ingest_job(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+    """Parse, check and land every export file; report one row per file.
+
+    ``landing`` is the folder that records are kept in from run to run: files
+    that it already has are not landed again. Without one, a new folder is
+    made."""
     from controlscope.session import new_output_folder
-    base = new_output_folder(spark, "export_ingest")
+    base = landing or new_output_folder(spark, "export_ingest")
     land_exports(_parsed(spark, folder), base)
     return spark.read.parquet(f"{base}/ledger").select(*REPORT_COLUMNS)

@@ -1,13 +1,16 @@
 """Continuous ingest of export files as they arrive.
 
 Each micro-batch of files is parsed, checked and landed through the same
-ledger as the batch ingest, with the batch id as run id: a batch replayed
+ledger as the batch ingest. The run id is made of the stream's own id, kept
+in its checkpoint, and the batch id: a batch replayed
 after a crash overwrites its own run folder, and files already in the
 ledger are skipped, so every file is reported and landed exactly once.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +23,8 @@ def start(spark: SparkSession, arrivals: str, base: str, checkpoint: str, schema
     files = read_arrivals(spark, arrivals, schema, files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        csv_exports.land_exports(csv_exports.parse_files(batch), base, run_id=f"batch-{batch_id}")
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        csv_exports.land_exports(csv_exports.parse_files(batch), base, run_id=f"{stream}-{batch_id}")
 
     return (
         files.writeStream.foreachBatch(land)

@@ -30,7 +30,7 @@ EDGE_FILES = [
      "E2,\"Quote \"\"Q\"\" Here\",,\" Sales \",Analyst,CRM,Read,2026-01-01,Active,Yes"),
     ("changes", "change_id,description,category\nC1,\"multi\nline, with comma\",Normal\n"
      "C2,,null\n\nC3,\"\",#N/A\n"),
-    ("risks", "risk_id,control_effectiveness,owner\rR1,None,None\rR2,N/A,\r"),
+    ("risks", "risk_id,control_effectiveness,owner\nR1,None,None\nR2,N/A,\n"),
 ]
 
 
@@ -84,3 +84,26 @@ def test_landing_is_idempotent(spark, scratch):
     landed = X.landed_records(spark, scratch, "access")
     assert landed.count() == 2
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 3
+
+
+def test_parser_keeps_stray_quotes_and_carriage_returns(spark):
+    contents = ['id,size\nC1,5" rack\nC2,"a"b"c\n', 'id,size\n1,"x', "id,size\r\n1,a\rb\r\n2,\"q\r\n\"\r\n"]
+    rows = X.parse_files(_raw(spark, [("changes", c) for c in contents])).orderBy("export_id").collect()
+    assert [[list(r) for r in row.records] for row in rows] == [
+        [["C1", '5" rack'], ["C2", 'ab"c']], [["1", "x"]], [["1", "a\rb"], ["2", "q\r\n"]]]
+
+
+def test_empty_files_and_long_records_stop_nothing(spark, scratch):
+    # made-up broken files among good ones
+    files = [("access", ""), ("risks", "risk_id\nR1,None,None\n"), ("access", ACCESS_HEADER + "\nE1\n"), ("access", None)]
+    parsed = X.parse_files(_raw(spark, files))
+    assert X.scan_cells(parsed).where("export_id = 2").count() == 3
+    report = {r.export_id: r.accepted for r in X.land_exports(parsed, f"{scratch}/landed").collect()}
+    assert report == {1: False, 2: False, 3: True, 4: False}
+
+
+def test_ingest_twice_into_one_folder_lands_once(spark, sf01, scratch):
+    first = X.export_ingest_job(spark, sf01, f"{scratch}/landed").count()
+    before = X.landed_records(spark, f"{scratch}/landed", "risks").count()
+    assert X.export_ingest_job(spark, sf01, f"{scratch}/landed").count() == first
+    assert X.landed_records(spark, f"{scratch}/landed", "risks").count() == before > 0

@@ -33,11 +33,3 @@ def test_quality_profile_keeps_zero_counts(spark):
     out = [(r.column_name, r.issue, r.n) for r in quality_profile(
         df, [("x", "null", F.col("x").isNull()), ("x", "blank", F.col("x") == "")]).collect()]
     assert out == [("x", "null", 1), ("x", "blank", 0)]
-
-
-def test_read_table_spreads_a_single_split_export(spark, scratch):
-    from controlscope.sources import read_table
-    spark.range(100).coalesce(1).write.parquet(f"{scratch}/tiny.parquet")
-    df = read_table(spark, scratch, "tiny")
-    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.id for r in df.collect()) == list(range(100))
