@@ -79,12 +79,12 @@ def _bands(shingles: Column, config: ScanConfig) -> Column:
 
 
 def window_lengths(templates: list[int], spread: float = 1.15) -> list[int]:
-    """Few lengths, of which one is at most ``spread`` times longer or shorter
-    than any template."""
+    """Few lengths, of which one is as long as any template or at most
+    ``spread`` times longer."""
     lengths: list[int] = []
-    for length in sorted(templates):
-        if not lengths or length > lengths[-1] * spread:
-            lengths.append(length if length < 8 else int(length * spread))
+    for length in sorted(templates, reverse=True):
+        if not lengths or length * spread < lengths[-1]:
+            lengths.append(length)
     return lengths
 
 
@@ -132,7 +132,10 @@ def scan(documents: DataFrame, templates: DataFrame, config: ScanConfig = ScanCo
         places = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(anchors))
 
         def of_length(places: Column, length: int) -> Column:
-            starts = F.array_distinct(F.flatten(F.transform(places, lambda place: F.sequence(F.greatest(place - length + 1, F.lit(0)), place, F.lit(max(length // 8, 1))))))
+            step = max(length // 8, 1)
+            length += step - 1  # so that one window holds the whole of any passage
+            first = lambda place: F.greatest(place - length + 1, F.lit(0))
+            starts = F.array_distinct(F.flatten(F.transform(places, lambda place: F.sequence(first(place) - F.pmod(first(place), F.lit(step)), place, F.lit(step)))))
             return F.transform(starts, lambda start: F.struct(start.alias("first_word"), F.slice(words, start + 1, F.lit(length)).alias("words")))
 
         return _let(places, lambda places: F.concat(*[of_length(places, length) for length in window_lengths([row.n_words for row in known])]))
