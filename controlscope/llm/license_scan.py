@@ -18,6 +18,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,16 +92,17 @@ def window_lengths(templates: list[int], spread: float = 1.15) -> list[int]:
 def prepared_templates(templates: DataFrame, config: ScanConfig = ScanConfig()) -> DataFrame:
     """license, shingles, n_words and anchors of every template with at least
     one word. Anchors are the longest words of as many shingles as a match
-    can't all lack."""
+    can't all lack; the shingles with the longest words are taken, as long
+    words are rare."""
     shingles = F.col("shingles")
     needed = F.floor(F.size(shingles) * (1 - config.containment) + 1e-9).cast("int") + 1
-    longest = lambda shingle: F.array_max(F.transform(F.split(shingle, " "), lambda word: F.struct(F.char_length(word).alias("length"), word.alias("word"))))["word"]
+    longest = lambda shingle: F.array_max(F.transform(F.split(shingle, " "), lambda word: F.struct(F.char_length(word).alias("length"), word.alias("word"))))
     return (
         templates.where("text is not null")
         .select("license", _words(F.col("text")).alias("words"))
         .where("size(words) > 0")
         .select("license", _shingles(F.col("words"), config.shingle_words).alias("shingles"), F.size("words").alias("n_words"))
-        .withColumn("anchors", F.array_distinct(F.transform(F.slice(shingles, F.lit(1), needed), longest)))
+        .withColumn("anchors", F.array_distinct(F.slice(F.sort_array(F.transform(shingles, longest), asc=False), F.lit(1), needed)["word"]))
     )
 
 
@@ -122,10 +124,7 @@ def scan(documents: DataFrame, templates: DataFrame, config: ScanConfig = ScanCo
     library = library.withColumn("band", F.explode(_bands(F.col("template"), config)))
     bands = [row.band for row in library.select("band").distinct().collect()]
 
-    lower = F.lower("text")
-    mentions = F.lit(False)
-    for word in anchors:
-        mentions |= F.contains(lower, F.lit(word))
+    mentions = _let(F.lower("text"), lambda lower: reduce(Column.__or__, [F.contains(lower, F.lit(word)) for word in anchors]))
 
     def windows_of(words: Column) -> Column:
         """All windows around anchors, as structs."""
