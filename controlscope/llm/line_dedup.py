@@ -166,6 +166,8 @@ def drop_repeated_lines(documents: DataFrame, config: LineConfig = LineConfig())
         .where("__keeper < __last or (__with_id > 0 and __with_id < __all)")
         .select("line", "__keeper")
     )
+    shared.write.parquet(f"{folder}-shared")  # read back, a join can split the rows of a very common line
+    shared = spark.read.parquet(f"{folder}-shared")
     lost = lines.join(shared, "line").where(~F.col("doc_id").eqNullSafe(F.col("__keeper"))).groupBy(F.col("doc_id").alias("__doc_id")).agg(F.collect_set("line").alias("__lost"))
     kept = documents.drop("n_lines", "n_dropped")
     marked = kept.join(lost, F.col("doc_id").eqNullSafe(F.col("__doc_id")), "left").select(*kept.columns, "__lost")
