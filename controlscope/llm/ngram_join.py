@@ -248,6 +248,8 @@ def similar_texts(documents: DataFrame, config: JoinConfig = JoinConfig()) -> Da
     linked = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     groups = linked.join(classes, "node").groupBy("component").agg(F.min("class_id").alias("group_id"))
     known = classes.drop("signature").join(counted, "node", "left").join(linked.join(groups, "component").drop("component"), "node", "left")
+    known.write.parquet(f"{folder}/known")  # read back, a join can split the rows of a very large class
+    known = spark.read.parquet(f"{folder}/known")
     return sketches.select("doc_id", "node").join(known, "node", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
