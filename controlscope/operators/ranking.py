@@ -26,11 +26,13 @@ _OFFSET = "_rank_offset"
 _RECORD_BITS = 33
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                kind: str = "int") -> DataFrame:
     """Number rows 1..n in ``order``; the order must be a total order (end it
     with a unique key) for the numbering to be deterministic.
 
-    The rank column is put first, followed by the columns of ``df``.
+    The rank column, of type ``kind``, is put first, followed by the columns
+    of ``df``.
     """
     checkpoint_root(df.sparkSession)
     tagged = (
@@ -47,7 +49,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     )
     local = F.col(_POS).bitwiseAND(F.lit((1 << _RECORD_BITS) - 1))
     ranked = with_part.join(F.broadcast(offsets), _PART).select(
-        (F.col(_OFFSET) + local + 1).cast("int").alias(rank_col),
+        (F.col(_OFFSET) + local + 1).cast(kind).alias(rank_col),
         *[F.col(c) for c in df.columns],
     )
     return ranked

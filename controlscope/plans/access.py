@@ -255,6 +255,17 @@ def listing(df: DataFrame) -> DataFrame:
     )
 
 
+def role_matrix(df: DataFrame) -> DataFrame:
+    """Which access each role holds on each system, by distinct users, and the
+    share of the role's users who hold it. Repeated rows collapse before the
+    shuffle."""
+    held = df.select(norm("user_id").alias("_user"), *[norm(c).alias(c) for c in ("role", "system", "access_level")]).where("_user <> ''")
+    cells = held.distinct().groupBy("role", "system", "access_level").agg(F.count("*").alias("users"))
+    roles = held.select("role", "_user").distinct().groupBy("role").agg(F.count("*").alias("role_users"))
+    return cells.join(roles, "role").select(
+        "role", "system", "access_level", "users", "role_users", (F.col("users") / F.col("role_users")).alias("share"))
+
+
 def quality(df: DataFrame) -> DataFrame:
     """Null counts of the key columns; no row is dropped."""
     return quality_profile(
@@ -347,6 +358,10 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality(_load(spark, folder))
 
 
+def role_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return role_matrix(_load(spark, folder))
+
+
 def clean_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every text column of the access export normalised (never null)."""
     return _load(spark, folder).select("row_id", *[norm(c).alias(c) for c in REQUIRED])
@@ -438,3 +453,16 @@ QUALITY_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, 'null' AS issue, count(*) FILTER (WHERE {c} IS NULL) AS n FROM access_grants"
     for c in ("user_id", "name", "status", "system")
 )
+
+
+def _sql_role_matrix() -> str:
+    from controlscope.plans import sql_parts as q
+    return f"""WITH h AS (
+  SELECT {q.norm('user_id')} AS u, {q.norm('role')} AS role, {q.norm('system')} AS system,
+    {q.norm('access_level')} AS access_level FROM access_grants),
+r AS (SELECT role, count(DISTINCT u) AS role_users FROM h WHERE u <> '' GROUP BY role)
+SELECT role, system, access_level, count(DISTINCT u) AS users, role_users, count(DISTINCT u) / role_users AS share
+FROM h JOIN r USING (role) WHERE u <> '' GROUP BY role, system, access_level, role_users"""
+
+
+ROLE_MATRIX_SQL = _sql_role_matrix()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.functions.dates import add_timestamps, iso_date_text
-from controlscope.functions.text import norm
+from controlscope.functions.text import norm, strip_ws
 from controlscope.operators.fanout import Rule, fan_out, text
 from controlscope.operators.profile import quality_profile, severity_counts
 from controlscope.operators.ranking import global_rank
@@ -31,6 +31,9 @@ REQUIRED = (
     "request_date", "approval_date", "implementation_date", "status", "is_emergency", "tested",
 )
 
+# Ticket ids whose number counts: CHG- in any case, then 1 to 18 digits.
+TICKET = r"^(?i:CHG)-([0-9]{1,18})$"
+
 MISSING_APPROVAL = "Missing Approval"
 SOD_REQUESTER = "SOD Violation — Requester = Implementer"
 SOD_APPROVER = "SOD Violation — Approver = Implementer"
@@ -286,6 +289,43 @@ def quality(prepared_df: DataFrame) -> DataFrame:
     return quality_profile(prepared_df, checks)
 
 
+def duty_matrix(df: DataFrame) -> DataFrame:
+    """How many changes each person requested, approved and implemented, and in
+    how many they combined these duties. A row gives one record for each
+    person it names, counted before the shuffle."""
+    people = df.select(norm("requested_by").alias("_req"), norm("approved_by").alias("_app"), norm("implemented_by").alias("_imp"))
+    named = people.select("*", F.explode(F.array_distinct(F.array("_req", "_app", "_imp"))).alias("person")).where("person <> ''")
+    requested, approved, implemented = (F.col(c) == F.col("person") for c in ("_req", "_app", "_imp"))
+    return named.groupBy("person").agg(
+        F.count_if(requested).alias("requested"),
+        F.count_if(approved).alias("approved"),
+        F.count_if(implemented).alias("implemented"),
+        F.count_if(requested & approved).alias("requested_approved"),
+        F.count_if(requested & implemented).alias("requested_implemented"),
+        F.count_if(approved & implemented).alias("approved_implemented"),
+        F.count_if(requested & approved & implemented).alias("all_three"),
+    )
+
+
+def number_gaps(df: DataFrame) -> DataFrame:
+    """Ranges of ticket numbers that the log lacks, and when their neighbours
+    were first logged. Ids that are not ``CHG-`` and up to 18 digits have no
+    number. Distinct numbers are ranked, and each is joined with its
+    successor, so no task holds the whole sequence."""
+    ticket = strip_ws("change_id")
+    present = (
+        df.where(ticket.rlike(TICKET)).groupBy(F.regexp_extract(ticket, TICKET, 1).cast("bigint").alias("number"))
+        .agg(F.min("logged_at").alias("logged"))
+    )
+    ranked = global_rank(present, [F.col("number").asc()], "_place", "bigint")
+    after = ranked.select((F.col("_place") - 1).alias("_place"), F.col("number").alias("_next"), F.col("logged").alias("logged_after"))
+    return ranked.join(after, "_place").where(F.col("_next") > F.col("number") + 1).select(
+        (F.col("number") + 1).alias("first_missing"), (F.col("_next") - 1).alias("last_missing"),
+        (F.col("_next") - F.col("number") - 1).alias("missing"),
+        F.col("logged").alias("logged_before"), "logged_after",
+    )
+
+
 def change_audit(df: DataFrame, cfg: ChangeConfig = ChangeConfig()) -> dict[str, DataFrame]:
     """The whole change audit as a bundle of tables."""
     require_columns(df, REQUIRED, "change log")
@@ -408,6 +448,14 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality(_prepared(spark, folder))
 
 
+def duty_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    return duty_matrix(read_table(spark, folder, TABLE))
+
+
+def log_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
+    return number_gaps(read_table(spark, folder, TABLE))
+
+
 # DuckDB statements of what the queries return, written independently of the
 # Spark code above and used as checks in the tests (default parameters).
 
@@ -497,3 +545,25 @@ QUALITY_SQL = _sql_base() + " UNION ALL ".join(
     + [f"SELECT '{c}', 'missing_or_bad', count(*) FILTER (WHERE {t} IS NULL) FROM p"
        for c, t in (("request_date", "rts"), ("approval_date", "ats"), ("implementation_date", "its"))]
 )
+DUTY_MATRIX_SQL = _sql_base() + """, who AS (
+  SELECT req AS person FROM p UNION SELECT app FROM p UNION SELECT imp FROM p)
+SELECT person, count(*) FILTER (WHERE req = person) AS requested, count(*) FILTER (WHERE app = person) AS approved,
+  count(*) FILTER (WHERE imp = person) AS implemented,
+  count(*) FILTER (WHERE req = person AND app = person) AS requested_approved,
+  count(*) FILTER (WHERE req = person AND imp = person) AS requested_implemented,
+  count(*) FILTER (WHERE app = person AND imp = person) AS approved_implemented,
+  count(*) FILTER (WHERE req = person AND app = person AND imp = person) AS all_three
+FROM who JOIN p ON person IN (req, app, imp) WHERE person <> '' GROUP BY person"""
+
+
+def _sql_completeness() -> str:
+    from controlscope.plans import sql_parts as q
+    return f"""WITH t AS (
+  SELECT CAST(substr({q.strip('change_id')}, 5) AS BIGINT) AS number, min(logged_at) AS logged FROM change_log
+  WHERE regexp_full_match({q.strip('change_id')}, '[Cc][Hh][Gg]-[0-9]{{1,18}}') GROUP BY 1),
+s AS (SELECT *, lead(number) OVER w AS following, lead(logged) OVER w AS logged_after FROM t WINDOW w AS (ORDER BY number))
+SELECT number + 1 AS first_missing, following - 1 AS last_missing, following - number - 1 AS missing,
+  logged AS logged_before, logged_after FROM s WHERE following > number + 1"""
+
+
+COMPLETENESS_SQL = _sql_completeness()

@@ -344,6 +344,31 @@ def quality(normalized: DataFrame) -> DataFrame:
     ])
 
 
+def duplicate_invoices(normalized: DataFrame) -> DataFrame:
+    """Invoices recorded more than once, with the open balance of the repeats.
+
+    Rows of one customer and invoice number (in lower case) are copies of one
+    invoice, whatever else differs. The lowest row_id is the original. The
+    copies are counted by a hash aggregate; only the originals of repeated
+    invoices are joined back, to leave their own balance out."""
+    is_open = F.col("status").isin(*OPEN_STATUSES) & (F.col("balance") != 0)
+    rows = normalized.where(~F.col("invoice_number").isin("", UNKNOWN_INVOICE)).select(
+        "row_id", "customer", F.lower("invoice_number").alias("invoice_number"),
+        is_open.cast("int").alias("_open"),
+        F.when(is_open, F.col("balance")).otherwise(F.lit(0).cast(MONEY)).alias("_balance"),
+    )
+    repeated = rows.groupBy("customer", "invoice_number").agg(
+        F.min("row_id").alias("original_row_id"), F.count("*").alias("copies"),
+        F.sum("_open").alias("_all_open"), F.sum("_balance").alias("_all_balance"),
+    ).where((F.col("copies") > 1) & (F.col("_all_open") > 0))
+    originals = rows.select(F.col("row_id").alias("original_row_id"), "_open", "_balance")
+    open_repeats = F.col("_all_open") - F.col("_open")
+    return repeated.join(originals, "original_row_id").where(open_repeats > 0).select(
+        "customer", "invoice_number", "original_row_id", "copies", open_repeats.alias("open_repeats"),
+        (F.col("_all_balance") - F.col("_balance")).cast(MONEY).alias("overstated_balance"),
+    )
+
+
 def aging_report(df: DataFrame, cfg: AgingConfig = AgingConfig()) -> dict[str, DataFrame]:
     """The whole aging report as a bundle of lazy tables."""
     norm_df = normalize(df)
@@ -467,6 +492,10 @@ def customer_listing_job(spark: SparkSession, folder: str) -> DataFrame:
     return customer_summary(rollup(_aged(spark, folder)))
 
 
+def duplicate_invoices_job(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_invoices(normalize(_load(spark, folder)))
+
+
 # DuckDB statements of what the queries return, written independently of the
 # Spark code above and used as checks in the tests.
 
@@ -566,3 +595,11 @@ INVOICE_LISTING_SQL = _sql_base() + """SELECT row_id, customer, invoice_number,
   coalesce(strftime(invoice_date, '%Y-%m-%d'), '') AS invoice_date,
   coalesce(strftime(due_date, '%Y-%m-%d'), '') AS due_date, balance, status,
   dpd AS days_past_due, aging_bucket FROM a"""
+DUPLICATE_INVOICES_SQL = _sql_base() + """, c AS (
+  SELECT *, lower(invoice_number) AS inv_no, row_id IN (SELECT row_id FROM o) AS is_open,
+    min(row_id) OVER (PARTITION BY customer, lower(invoice_number)) AS first_id
+  FROM n WHERE invoice_number NOT IN ('', 'Unknown Invoice'))
+SELECT customer, inv_no AS invoice_number, first_id AS original_row_id, count(*) AS copies,
+  count(*) FILTER (WHERE is_open AND row_id <> first_id) AS open_repeats,
+  CAST(sum(balance) FILTER (WHERE is_open AND row_id <> first_id) AS DECIMAL(18,2)) AS overstated_balance
+FROM c GROUP BY ALL HAVING count(*) FILTER (WHERE is_open AND row_id <> first_id) > 0"""

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("access_grants", "ar_invoices", "change_log", "risk_register", "raw_exports")
+TABLES = ("access_grants", "ar_invoices", "change_log", "risk_register", "raw_exports", "reviewer_responses")
 
 
 def duck_rows(sql: str, folder: str):
