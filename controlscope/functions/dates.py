@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from controlscope.functions.sqltext import ident, raw
-from controlscope.functions.text import _col, strip_sql, strip_ws
+from controlscope.functions.sqltext import raw
+from controlscope.functions.text import _col, strip_ws
 
 # ISO date with optional time and optional zone (the zone is dropped and the
 # wall-clock time kept): 2026-05-20, 2026-5-2, 2026-05-20 08:15:00,
@@ -31,120 +31,6 @@ US_DATE_SHORT_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
 CENTURY_PIVOT = 69
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).try_cast("int")
-
-
-def _short_year(s: Column) -> Column:
-    yy = _part(s, US_DATE_SHORT_YEAR, 3)
-    return F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
-
-
-def _make(y: Column, m: Column, d: Column, hh: Column | None = None,
-          mi: Column | None = None, ss: Column | None = None) -> Column:
-    """Timestamp from parts; null for impossible dates or times. Missing time
-    parts are midnight."""
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
-        y, m, d,
-        zero if hh is None else F.coalesce(hh, zero),
-        zero if mi is None else F.coalesce(mi, zero),
-        zero if ss is None else F.coalesce(ss, zero),
-    )
-
-
-def _sql_part(s: str, pattern: str, idx: int) -> str:
-    return f"try_cast(regexp_extract({s}, {raw(pattern)}, {idx}) AS INT)"
-
-
-def _sql_short_year(s: str) -> str:
-    yy = _sql_part(s, US_DATE_SHORT_YEAR, 3)
-    return f"(CASE WHEN {yy} >= {CENTURY_PIVOT} THEN {yy} + 1900 ELSE {yy} + 2000 END)"
-
-
-def timestamp_sql(x: str) -> str:
-    """SQL text of ``parse_timestamp`` over the SQL expression ``x``."""
-    s = strip_sql(x)
-    iso = ", ".join(
-        [_sql_part(s, ISO_TIMESTAMP, i) for i in (1, 2, 3)]
-        + [f"coalesce({_sql_part(s, ISO_TIMESTAMP, i)}, 0)" for i in (4, 5, 6)]
-    )
-    us_long = ", ".join(_sql_part(s, US_DATE_LONG_YEAR, i) for i in (3, 1, 2))
-    us_short = ", ".join([_sql_short_year(s)] + [_sql_part(s, US_DATE_SHORT_YEAR, i) for i in (1, 2)])
-    return (
-        f"CAST(CASE WHEN {s} RLIKE {raw(ISO_TIMESTAMP)} THEN try_make_timestamp_ntz({iso}) "
-        f"WHEN {s} RLIKE {raw(US_DATE_LONG_YEAR)} THEN try_make_timestamp_ntz({us_long}, 0, 0, 0) "
-        f"WHEN {s} RLIKE {raw(US_DATE_SHORT_YEAR)} THEN try_make_timestamp_ntz({us_short}, 0, 0, 0) "
-        f"END AS TIMESTAMP_NTZ)"
-    )
-
-
-def date_sql(x: str) -> str:
-    """SQL text of ``parse_date`` over the SQL expression ``x``."""
-    s = strip_sql(x)
-    iso = ", ".join(_sql_part(s, ISO_DATE, i) for i in (1, 2, 3))
-    us_long = ", ".join(_sql_part(s, US_DATE_LONG_YEAR, i) for i in (3, 1, 2))
-    us_short = ", ".join([_sql_short_year(s)] + [_sql_part(s, US_DATE_SHORT_YEAR, i) for i in (1, 2)])
-    return (
-        f"CAST(CASE WHEN {s} RLIKE {raw(ISO_DATE)} THEN try_make_timestamp_ntz({iso}, 0, 0, 0) "
-        f"WHEN {s} RLIKE {raw(US_DATE_LONG_YEAR)} THEN try_make_timestamp_ntz({us_long}, 0, 0, 0) "
-        f"WHEN {s} RLIKE {raw(US_DATE_SHORT_YEAR)} THEN try_make_timestamp_ntz({us_short}, 0, 0, 0) "
-        f"END AS DATE)"
-    )
-
-
-def parse_timestamp(c: Column | str) -> Column:
-    """Parse a login, change or due timestamp; null when it does not parse.
-
-    Accepted after stripping: ``yyyy-M-d`` optionally followed by a space or
-    ``T`` and ``HH:mm:ss`` and an optional ``Z`` or numeric offset, ``M/d/yyyy``
-    and ``M/d/yy``. Only real calendar dates and clock times pass.
-    """
-    if isinstance(c, str):
-        return F.expr(timestamp_sql(ident(c)))
-    s = strip_ws(_col(c))
-    iso = _make(
-        _part(s, ISO_TIMESTAMP, 1), _part(s, ISO_TIMESTAMP, 2), _part(s, ISO_TIMESTAMP, 3),
-        _part(s, ISO_TIMESTAMP, 4), _part(s, ISO_TIMESTAMP, 5),
-        _part(s, ISO_TIMESTAMP, 6),
-    )
-    us_long = _make(
-        _part(s, US_DATE_LONG_YEAR, 3), _part(s, US_DATE_LONG_YEAR, 1), _part(s, US_DATE_LONG_YEAR, 2)
-    )
-    us_short = _make(
-        _short_year(s), _part(s, US_DATE_SHORT_YEAR, 1), _part(s, US_DATE_SHORT_YEAR, 2)
-    )
-    return (
-        F.when(s.rlike(ISO_TIMESTAMP), iso)
-        .when(s.rlike(US_DATE_LONG_YEAR), us_long)
-        .when(s.rlike(US_DATE_SHORT_YEAR), us_short)
-        .cast("timestamp_ntz")
-    )
-
-
-def parse_date(c: Column | str) -> Column:
-    """Parse a date-only value (``yyyy-M-d``, ``M/d/yyyy``, ``M/d/yy``).
-
-    Any other text, a time part or an impossible date gives null.
-    """
-    if isinstance(c, str):
-        return F.expr(date_sql(ident(c)))
-    s = strip_ws(_col(c))
-    iso = _make(_part(s, ISO_DATE, 1), _part(s, ISO_DATE, 2), _part(s, ISO_DATE, 3))
-    us_long = _make(
-        _part(s, US_DATE_LONG_YEAR, 3), _part(s, US_DATE_LONG_YEAR, 1), _part(s, US_DATE_LONG_YEAR, 2)
-    )
-    us_short = _make(
-        _short_year(s), _part(s, US_DATE_SHORT_YEAR, 1), _part(s, US_DATE_SHORT_YEAR, 2)
-    )
-    ts = (
-        F.when(s.rlike(ISO_DATE), iso)
-        .when(s.rlike(US_DATE_LONG_YEAR), us_long)
-        .when(s.rlike(US_DATE_SHORT_YEAR), us_short)
-    )
-    return ts.cast("date")
-
-
 def iso_date_text(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text of a date or timestamp, empty for null."""
     return F.coalesce(F.date_format(_col(c), "yyyy-MM-dd"), F.lit(""))
@@ -209,12 +95,16 @@ def _add_parsed(df: DataFrame, targets: dict[str, str], date_only: bool) -> Data
 
 
 def add_timestamps(df: DataFrame, targets: dict[str, str]) -> DataFrame:
-    """Add ``parse_timestamp`` of each source column as a new column
-    (``{new_name: source_column}``), evaluating each regular expression once
-    per value."""
+    """Parse login, change or due timestamps into new columns
+    (``{new_name: source_column}``); null where a value does not parse.
+
+    Accepted after stripping: ``yyyy-M-d``, optionally followed by a space or
+    ``T``, ``HH:mm:ss`` and a ``Z`` or numeric offset, ``M/d/yyyy`` and
+    ``M/d/yy``. Only real calendar dates and clock times pass."""
     return _add_parsed(df, targets, date_only=False)
 
 
 def add_dates(df: DataFrame, targets: dict[str, str]) -> DataFrame:
-    """Add ``parse_date`` of each source column as a new column."""
+    """Parse date-only values (``yyyy-M-d``, ``M/d/yyyy``, ``M/d/yy``) into new
+    columns; any other text, a time part or an impossible date gives null."""
     return _add_parsed(df, targets, date_only=True)

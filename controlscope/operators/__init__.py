@@ -2,7 +2,7 @@
 profiles, severity counts, exact global ranking, seeded exact-size sampling
 and first-row-per-key de-duplication."""
 
-from controlscope.operators.fanout import Rule, fan_out, empty_like
+from controlscope.operators.fanout import Rule, fan_out
 from controlscope.operators.profile import quality_profile, severity_counts, unpivot_row
 from controlscope.operators.ranking import global_rank
 from controlscope.operators.sampling import sample_target, hash_sample
@@ -11,7 +11,6 @@ from controlscope.operators.dedupe import first_per_key
 __all__ = [
     "Rule",
     "fan_out",
-    "empty_like",
     "quality_profile",
     "severity_counts",
     "unpivot_row",

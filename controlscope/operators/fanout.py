@@ -76,11 +76,6 @@ def fan_out(
     )
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    """A typed empty table with the schema of ``df``."""
-    return df.sparkSession.createDataFrame([], df.schema)
-
-
 def text(*parts: Column | str) -> Column:
     """Concatenate message parts (literal strings or string Columns), treating
     null parts as empty text."""

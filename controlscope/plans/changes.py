@@ -258,17 +258,15 @@ def sampling_record(spark: SparkSession, plan: SamplePlan) -> DataFrame:
     )
 
 
-def summary(sample_df: DataFrame, exceptions_df: DataFrame, plan: SamplePlan,
-            cfg: ChangeConfig = ChangeConfig()) -> DataFrame:
-    """One row describing the population, the sample and the exceptions."""
-    drawn = sample_df.agg(F.count("*").alias("sample_size_selected"))
-    exc = exceptions_df.agg(F.count("*").alias("exceptions"))
-    return drawn.crossJoin(exc).select(
+def summary(exceptions_df: DataFrame, plan: SamplePlan, cfg: ChangeConfig = ChangeConfig()) -> DataFrame:
+    """One row describing the population, the sample and the exceptions. The
+    plan fixes the size of the sample, which need not be drawn for it."""
+    return exceptions_df.agg(F.count("*").alias("exceptions")).select(
         F.lit(AUDIT_PERIOD).alias("audit_period"),
         F.lit(plan.population).cast("bigint").alias("population"),
         F.lit(plan.emergencies).cast("bigint").alias("emergency_changes"),
         F.lit(plan.normals).cast("bigint").alias("normal_changes"),
-        "sample_size_selected",
+        F.lit(plan.emergencies + plan.random_count).cast("bigint").alias("sample_size_selected"),
         F.lit(plan.emergencies).cast("bigint").alias("targeted"),
         F.lit(plan.random_count).cast("bigint").alias("random_count"),
         "exceptions",
@@ -341,7 +339,7 @@ def change_audit(df: DataFrame, cfg: ChangeConfig = ChangeConfig()) -> dict[str,
         "workpaper": workpaper(drawn, exc),
         "evidence": evidence(drawn),
         "sampling": sampling_record(spark, plan),
-        "summary": summary(drawn, exc, plan, cfg),
+        "summary": summary(exc, plan, cfg),
         "severity": severity_counts(exc),
     }
 
@@ -441,7 +439,7 @@ def evidence_job(spark: SparkSession, folder: str) -> DataFrame:
 def summary_job(spark: SparkSession, folder: str) -> DataFrame:
     prep = _prepared(spark, folder)
     plan = plan_sample(prep)
-    return summary(sample(prep, plan), exceptions(prep), plan)
+    return summary(exceptions(prep), plan)
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ UNION_COLUMNS = ("area", "row_id", "subject", "finding_type", "severity")
 def _area_findings(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     acc = access.findings(read_table(spark, folder, access.TABLE))
     aged = receivables.prepared(read_table(spark, folder, receivables.TABLE))
-    ar = receivables.exceptions(aged, receivables.rollup(aged))
+    ar = receivables.exceptions(aged, receivables.kept_rollup(aged))
     ch = changes.exceptions(changes.prepare(read_table(spark, folder, changes.TABLE)))
     rk = risks.exceptions(risks.score(read_table(spark, folder, risks.TABLE)))
     return {"access": acc, "receivables": ar, "changes": ch, "risks": rk}

@@ -23,6 +23,7 @@ from controlscope.functions.text import norm, strip_ws
 from controlscope.operators.fanout import Rule, fan_out, text
 from controlscope.operators.profile import quality_profile, severity_counts
 from controlscope.operators.ranking import global_rank
+from controlscope.session import checkpoint_root
 from controlscope.sources.tables import read_table
 
 TABLE = "ar_invoices"
@@ -172,6 +173,13 @@ def rollup(aged_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def kept_rollup(aged_df: DataFrame) -> DataFrame:
+    """The roll-up, computed once and checkpointed: a row per customer, for
+    jobs that read it several times."""
+    checkpoint_root(aged_df.sparkSession)
+    return rollup(aged_df).checkpoint(eager=True)
+
+
 def rank_order() -> list[Column]:
     """Overdue balance desc, net balance desc, customer by code point."""
     return [F.col("overdue_balance").desc(), F.col("total_balance").desc(), F.col("customer").asc()]
@@ -462,12 +470,12 @@ def customer_rank_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def concentration_job(spark: SparkSession, folder: str) -> DataFrame:
-    return concentration(rollup(_aged(spark, folder)))
+    return concentration(kept_rollup(_aged(spark, folder)))
 
 
 def exceptions_job(spark: SparkSession, folder: str) -> DataFrame:
     aged_df = _aged(spark, folder)
-    return exceptions(aged_df, rollup(aged_df))
+    return exceptions(aged_df, kept_rollup(aged_df))
 
 
 def bucket_totals_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,7 +484,7 @@ def bucket_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_job(spark: SparkSession, folder: str) -> DataFrame:
     aged_df = _aged(spark, folder)
-    roll = rollup(aged_df)
+    roll = kept_rollup(aged_df)
     return executive_summary(roll, exceptions(aged_df, roll))
 
 

@@ -21,10 +21,10 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from controlscope.plans import access, changes, receivables, risks
 
+from controlscope.sources.tables import read_existing, read_table
 from controlscope.sources.tokens import NONE_KEPT_UNDER, NULL_TOKENS
 
 # Text up to a comma or the end of the record; a carriage return that no line
@@ -233,16 +233,9 @@ def records_of_kind(parsed: DataFrame, kind: str, accepted_only: bool = True) ->
 
 # Landing ---------------------------------------------------------------------
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def ledger(spark: SparkSession, base: str) -> DataFrame | None:
     """Files landed so far (one row per export file), or None if none."""
-    return _try_read(spark, f"{base}/ledger")
+    return read_existing(spark, f"{base}/ledger")
 
 
 def land_exports(parsed: DataFrame, base: str, run_id: str | None = None) -> DataFrame:
@@ -290,7 +283,6 @@ REPORT_COLUMNS = ("export_id", "kind", "file_name", "records", "accepted", "miss
 # Table-level entry points: (spark, folder holding the export tables).
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    from controlscope.sources.tables import read_table
     return parse_files(read_table(spark, folder, "raw_exports"))
 
 

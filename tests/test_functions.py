@@ -4,8 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from controlscope.functions import (
-    aging_bucket, iso_date_text, norm, parse_amount, parse_date, parse_number, parse_timestamp,
-    risk_rating,
+    add_dates, add_timestamps, aging_bucket, iso_date_text, norm, parse_amount, parse_number, risk_rating,
 )
 
 
@@ -14,6 +13,11 @@ def _one_col(spark, values, fn, typ="string"):
     return [r[0] for r in df.orderBy("i").select(fn(F.col("v"))).collect()]
 
 
+def _parsed(spark, values, add):
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    return [r.out for r in add(df, {"out": "v"}).orderBy("i").collect()]
+
+
 def test_norm_strips_unicode_white_space_and_is_idempotent(spark):
     values = [None, "", "  Yes ", "\tNO ", " Terminated　", "a b"]
     got = _one_col(spark, values, norm)
@@ -25,7 +29,7 @@ def test_norm_strips_unicode_white_space_and_is_idempotent(spark):
 def test_parse_date_formats_and_century(spark):
     values = ["2026-1-5", "1/5/2026", "1/5/68", "1/5/69", "2026-02-30", "1/5/26", " 2026-01-05 ",
               "2026-01-05 10:00:00", "tbd", None, ""]
-    got = _one_col(spark, values, parse_date)
+    got = _parsed(spark, values, add_dates)
     assert got == [dt.date(2026, 1, 5), dt.date(2026, 1, 5), dt.date(2068, 1, 5), dt.date(1969, 1, 5),
                    None, dt.date(2026, 1, 5), dt.date(2026, 1, 5), None, None, None, None]
 
@@ -33,17 +37,17 @@ def test_parse_date_formats_and_century(spark):
 def test_parse_timestamp_layouts(spark):
     values = ["2026-05-20", "5/20/2026", "2026-05-20 08:15:00", "2026-05-20T08:15:00Z",
               "2026-05-20T08:15:00+02:00", "2025-02-29", "never", "N/A", "1/10/2026T08:15:00Z",
-              "6/28/26", "2026-5-2"]
-    got = _one_col(spark, values, parse_timestamp)
+              "6/28/26", "2026-5-2", "2026-05-20 08:15:60", "2026-05-20 24:00:00"]
+    got = _parsed(spark, values, add_timestamps)
     assert got == [
         dt.datetime(2026, 5, 20), dt.datetime(2026, 5, 20), dt.datetime(2026, 5, 20, 8, 15),
         dt.datetime(2026, 5, 20, 8, 15), dt.datetime(2026, 5, 20, 8, 15), None, None, None, None,
-        dt.datetime(2026, 6, 28), dt.datetime(2026, 5, 2),
+        dt.datetime(2026, 6, 28), dt.datetime(2026, 5, 2), None, None,
     ]
 
 
 def test_iso_date_text_blank_for_null(spark):
-    got = _one_col(spark, ["2026-1-5", "bad"], lambda c: iso_date_text(parse_timestamp(c)))
+    got = _one_col(spark, [dt.date(2026, 1, 5), None], iso_date_text, "date")
     assert got == ["2026-01-05", ""]
 
 

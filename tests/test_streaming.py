@@ -38,3 +38,11 @@ def test_change_stream_equals_batch_with_late_rows(spark, scratch):
     df.where("row_id % 2 = 1").coalesce(1).write.parquet(arrivals, mode="append")
     got = change_stream.run(spark, arrivals, sink, ckpt, df.schema, 1)
     assert _same(got, changes.exceptions(changes.prepare(df)))
+
+
+def test_a_repeated_batch_appends_no_duplicate_twice(spark, scratch):
+    rows = [dict(row_id=i, user_id="svc" if i % 3 == 0 else f"E{i}") for i in range(1, 31)]
+    pairs = access_stream.pairs_seen(access.classify(table(spark, ACCESS_COLS, rows, ACCESS_DEFAULTS)))
+    for _ in range(2):
+        access_stream.append_new_duplicates(pairs, f"{scratch}/found")
+    assert [(r.user_id, r.row_id) for r in spark.read.parquet(f"{scratch}/found").collect()] == [("svc", 3)]
