@@ -2,7 +2,7 @@
 
 Sources are folders where export files arrive; every query keeps a
 checkpoint so a restart neither loses nor repeats output. Row rules are
-stateless and run unchanged on the stream; the duplicate-access rule keeps
-one small state per (user_id, system); export files are landed through the
+stateless and run unchanged on the stream; the duplicate-access rule is
+a streaming aggregate per (user_id, system); export files are landed through the
 same idempotent ledger as the batch ingest.
 """
