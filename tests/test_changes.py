@@ -103,7 +103,6 @@ def test_summary_counts(spark, sf01):
     drawn = C.sample(prep, plan)
     exc = C.exceptions(prep)
     s = C.summary(exc, plan).first()
-    assert s.sample_size_selected == drawn.count()
     assert s.population == prep.count()
     assert s.sample_size_selected == drawn.count() == plan.emergencies + plan.random_count
     assert s.exceptions == exc.count()
