@@ -4,8 +4,9 @@ Byte-pair encoding never merges across the white space that separates words,
 so a text's ids are the ids of its words in order. A table encodes each
 distinct word once, with the ``tokenizers`` library, and keeps the ids as
 packed unsigned 32-bit little-endian integers; a text is then a join of its
-words with the table, by position. Tables live as long as their worker, and
-start afresh when they reach ``MOST_WORDS`` so their memory is bounded.
+words with the table, by position. Tables live as long as their worker. They
+may be given the ids of a corpus's frequent words to begin with; what they add
+to these is dropped at ``MOST_CHARACTERS``, so their memory is bounded.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 
-MOST_WORDS = 1_000_000
+MOST_CHARACTERS = 1 << 23
 
 # Separators that Python counts as white space and tokenizers do not.
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
@@ -43,8 +44,25 @@ class WordTable:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keeps_space = self.tokenizer.encode(" ", add_special_tokens=False).ids != []
+        self.given: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.added = 0
+
+    def begin_with(self, words: dict[str, bytes]) -> None:
+        """Hold these words and their packed ids from now on."""
+        if self.given is not words:
+            self.given = words
+            self._start_afresh()
+
+    def _start_afresh(self) -> None:
+        self.words, self.pieces, self.added = dict(self.given), {}, 0
+
+    def split(self, text: str) -> list[str]:
+        """Words whose ids, in order, are those of the text."""
+        if _CONTROL_SPACE.search(text):
+            return [text]
+        return _WITH_SPACE.findall(text) if self.keeps_space else text.split()
 
     def _encoded(self, texts: list[str]) -> Iterable[bytes]:
         for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -68,18 +86,15 @@ class WordTable:
     def encode(self, texts: Iterable[str | None]) -> Iterable[bytes]:
         """Packed ids of every text; a null text is an empty one."""
         for text in texts:
-            if not text:
-                yield b""
-            elif _CONTROL_SPACE.search(text):
-                yield from self._encoded([text])
-            else:
-                words = _WITH_SPACE.findall(text) if self.keeps_space else text.split()
-                missing = set(words).difference(self.words)
-                if len(self.words) + len(missing) > MOST_WORDS:
-                    self.words, self.pieces, missing = {}, {}, set(words)
-                if missing:
-                    self._add(missing)
-                yield b"".join(map(self.words.__getitem__, words))
+            words = self.split(text) if text else []
+            missing = set(words).difference(self.words)
+            if missing:
+                if self.added > MOST_CHARACTERS:
+                    self._start_afresh()
+                    missing = set(words).difference(self.words)
+                self.added += sum(map(len, missing))
+                self._add(missing)
+            yield b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

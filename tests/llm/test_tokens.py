@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from controlscope.llm import bpe_codec, packing
+from controlscope.llm import bpe_codec, packing, wordtable
 
 
 def definition(name):
@@ -13,10 +13,11 @@ def definition(name):
         return file.read()
 
 
-def test_ids_and_texts_equal_the_library(odd, odd_rows, nothing):
+@pytest.mark.parametrize("table_words", [1 << 18, 40])
+def test_ids_and_texts_equal_the_library(odd, odd_rows, nothing, table_words):
     source = definition("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_str(source)
-    found = bpe_codec.decode(bpe_codec.encode(odd, source), source)
+    found = bpe_codec.decode(bpe_codec.encode(odd, source, table_words), source)
     assert found.columns == [*odd.columns, "ids", "decoded"]
     rows = {(r.doc_id, r.text): r for r in found.collect()}
     for doc_id, text, *_ in odd_rows:
@@ -26,6 +27,22 @@ def test_ids_and_texts_equal_the_library(odd, odd_rows, nothing):
     assert bpe_codec.encode(nothing, source).count() == 0
 
 
+def test_table_holds_the_frequent_words(spark):
+    source = definition("byte_bpe_50k.json")
+    rows = spark.createDataFrame([("the cat the dog",), ("the" + " the" * 6,), (None,)], "text string")
+    held = bpe_codec.frequent_words(rows, spark.sparkContext.broadcast(source), 4)
+    assert held == {" the": np.array(Tokenizer.from_str(source).encode(" the").ids, dtype="<u4").tobytes()}
+
+
+def test_tables_of_words_start_afresh(monkeypatch):
+    source = definition("byte_bpe_50k.json")
+    table, tokenizer = wordtable.WordTable(source), Tokenizer.from_str(source)
+    monkeypatch.setattr(wordtable, "MOST_CHARACTERS", 10)
+    texts = ["some words here", "others there", "some words again", "x" * 100]
+    assert list(table.encode(texts)) == [np.array(tokenizer.encode(t).ids, dtype="<u4").tobytes() for t in texts]
+    assert len(table.words) == 1
+
+
 @pytest.mark.parametrize("config", [packing.PackingConfig(), packing.PackingConfig(length=64, windows=2, shortest_cut=4, merge_group=3)])
 def test_every_token_lies_in_one_place(odd, odd_rows, config):
     source = definition("word_bpe_49k.json")
