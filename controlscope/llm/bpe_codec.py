@@ -29,6 +29,7 @@ from controlscope.session import new_output_folder
 _ROWS = 512  # texts in one output batch
 _LONGEST = 64  # characters of a word in the table of frequent words
 _COUNTED = 1 << 18  # distinct words that a task counts before it passes them on
+_RARE = 1 << 20  # characters of rare words that a worker remembers
 _TOKENS = 1 << 18  # ids that are joined with their pieces in one step
 
 
@@ -111,7 +112,7 @@ def encode(documents: DataFrame, tokenizer: str, table_words: int = 1 << 18) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(definition.value)
-        table.begin_with(frequent.value)
+        table.begin_with(frequent.value, _RARE)
         for whole in batches:
             for at in range(0, whole.num_rows, _ROWS):
                 batch = whole.slice(at, _ROWS)

@@ -47,12 +47,13 @@ class WordTable:
         self.given: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        self.added = 0
+        self.added, self.most = 0, MOST_CHARACTERS
 
-    def begin_with(self, words: dict[str, bytes]) -> None:
-        """Hold these words and their packed ids from now on."""
+    def begin_with(self, words: dict[str, bytes], most: int) -> None:
+        """Hold these words and their packed ids from now on, and no more than
+        some ``most`` characters of others."""
         if self.given is not words:
-            self.given = words
+            self.given, self.most = words, most
             self._start_afresh()
 
     def _start_afresh(self) -> None:
@@ -89,7 +90,7 @@ class WordTable:
             words = self.split(text) if text else []
             missing = set(words).difference(self.words)
             if missing:
-                if self.added > MOST_CHARACTERS:
+                if self.added > self.most:
                     self._start_afresh()
                     missing = set(words).difference(self.words)
                 self.added += sum(map(len, missing))
