@@ -29,7 +29,7 @@ from controlscope.session import new_output_folder
 _ROWS = 512  # texts in one output batch
 _LONGEST = 64  # characters of a word in the table of frequent words
 _COUNTED = 1 << 18  # distinct words that a task counts before it passes them on
-_RARE = 1 << 20  # characters of rare words that a worker remembers
+_RARE = 1 << 22  # characters of rare words that a worker remembers
 _TOKENS = 1 << 18  # ids that are joined with their pieces in one step
 
 
@@ -66,14 +66,15 @@ def piece_table(definition: str) -> PieceTable:
 
 def frequent_words(documents: DataFrame, definition: Broadcast, table_words: int) -> dict[str, bytes]:
     """Packed ids of the words of at most 64 characters that each make up one
-    in ``table_words`` or more of all such words in ``text``."""
+    in ``table_words`` or more of all such words in ``text``. Words that a task
+    meets only once are left out before the shuffle."""
     spark = documents.sparkSession
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, counts = word_table(definition.value), Counter()
 
         def counted() -> pa.RecordBatch:
-            own = {word: n for word, n in counts.items() if len(word) <= _LONGEST}
+            own = {word: n for word, n in counts.items() if n > 1 and len(word) <= _LONGEST}
             counts.clear()
             return pa.RecordBatch.from_arrays([pa.array(own.keys(), pa.string()), pa.array(own.values(), pa.int64())], names=["word", "n"])
 
@@ -98,7 +99,7 @@ def frequent_words(documents: DataFrame, definition: Broadcast, table_words: int
     return dict(zip(found["word"].to_pylist(), found["ids"].to_pylist(), strict=True))
 
 
-def encode(documents: DataFrame, tokenizer: str, table_words: int = 1 << 18) -> DataFrame:
+def encode(documents: DataFrame, tokenizer: str, table_words: int = 1 << 20) -> DataFrame:
     """Add ``ids`` (array of int), the ids of the whole ``text`` without
     special tokens; an empty array for a null or empty text. ``tokenizer`` is
     the text of a ``tokenizers`` JSON file. Other columns pass through; one

@@ -15,10 +15,12 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 
 MOST_CHARACTERS = 1 << 23
+_TOGETHER = 1 << 20  # characters of texts whose new words are encoded at once
 
 # Separators that Python counts as white space and tokenizers do not.
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
@@ -66,8 +68,10 @@ class WordTable:
         return _WITH_SPACE.findall(text) if self.keeps_space else text.split()
 
     def _encoded(self, texts: list[str]) -> Iterable[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(encoding.ids, dtype="<u4").tobytes()
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        packed = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
+        ends = np.cumsum([0, *map(len, ids)]) * 4
+        return (packed[start:end] for start, end in pairwise(ends.tolist()))
 
     def _add(self, words: set[str]) -> None:
         whole, split = list(words), {}
@@ -84,18 +88,30 @@ class WordTable:
         for word, pieces in split.items():
             self.words[word] = b"".join([self.pieces[p] for p in pieces])
 
+    def _join(self, texts: list[str]) -> Iterable[bytes]:
+        split = [self.split(text) for text in texts]
+        found = [list(map(self.words.get, words)) for words in split]
+        gaps = [i for i, ids in enumerate(found) if not all(ids)]
+        missing = {word for i in gaps for word, ids in zip(split[i], found[i], strict=True) if ids is None}
+        if missing:
+            if self.added > self.most:
+                self._start_afresh()
+            self.added += sum(map(len, missing))
+            self._add(missing)
+            for i in gaps:
+                found[i] = [self.words[word] if ids is None else ids for word, ids in zip(split[i], found[i], strict=True)]
+        return map(b"".join, found)
+
     def encode(self, texts: Iterable[str | None]) -> Iterable[bytes]:
         """Packed ids of every text; a null text is an empty one."""
+        held, size = [], 0
         for text in texts:
-            words = self.split(text) if text else []
-            missing = set(words).difference(self.words)
-            if missing:
-                if self.added > self.most:
-                    self._start_afresh()
-                    missing = set(words).difference(self.words)
-                self.added += sum(map(len, missing))
-                self._add(missing)
-            yield b"".join(map(self.words.__getitem__, words))
+            held.append(text or "")
+            size += len(held[-1]) + 1
+            if size > _TOGETHER:
+                yield from self._join(held)
+                held, size = [], 0
+        yield from self._join(held)
 
 
 @lru_cache(maxsize=2)

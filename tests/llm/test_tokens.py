@@ -36,8 +36,9 @@ def test_table_holds_the_frequent_words(spark):
 
 def test_tables_of_words_start_afresh(monkeypatch):
     source = definition("byte_bpe_50k.json")
-    table, tokenizer = wordtable.WordTable(source), Tokenizer.from_str(source)
     monkeypatch.setattr(wordtable, "MOST_CHARACTERS", 10)
+    monkeypatch.setattr(wordtable, "_TOGETHER", 10)
+    table, tokenizer = wordtable.WordTable(source), Tokenizer.from_str(source)
     texts = ["some words here", "others there", "some words again", "x" * 100]
     assert list(table.encode(texts)) == [np.array(tokenizer.encode(t).ids, dtype="<u4").tobytes() for t in texts]
     assert len(table.words) == 1
