@@ -89,18 +89,17 @@ class WordTable:
             self.words[word] = b"".join([self.pieces[p] for p in pieces])
 
     def _join(self, texts: list[str]) -> Iterable[bytes]:
-        split = [self.split(text) for text in texts]
-        found = [list(map(self.words.get, words)) for words in split]
-        gaps = [i for i, ids in enumerate(found) if not all(ids)]
-        missing = {word for i in gaps for word, ids in zip(split[i], found[i], strict=True) if ids is None}
+        split, missing = [self.split(text) for text in texts], set()
+        for words in split:
+            missing.update(set(words).difference(self.words))
         if missing:
             if self.added > self.most:
                 self._start_afresh()
+                missing = set(chain.from_iterable(split)).difference(self.words)
             self.added += sum(map(len, missing))
             self._add(missing)
-            for i in gaps:
-                found[i] = [self.words[word] if ids is None else ids for word, ids in zip(split[i], found[i], strict=True)]
-        return map(b"".join, found)
+        for words in split:
+            yield b"".join(map(self.words.__getitem__, words))
 
     def encode(self, texts: Iterable[str | None]) -> Iterable[bytes]:
         """Packed ids of every text; a null text is an empty one."""
