@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from controlscope.llm.shipping import ship_package
-from controlscope.llm.wordtable import word_table
+from controlscope.llm.corpus_words import word_table
 from controlscope.session import new_output_folder
 
 _ROWS = 512  # texts in one output batch

@@ -4,9 +4,8 @@ Byte-pair encoding never merges across the white space that separates words,
 so a text's ids are the ids of its words in order. A table encodes each
 distinct word once, with the ``tokenizers`` library, and keeps the ids as
 packed unsigned 32-bit little-endian integers; a text is then a join of its
-words with the table, by position. Tables live as long as their worker. They
-may be given the ids of a corpus's frequent words to begin with; what they add
-to these is dropped at ``MOST_CHARACTERS``, so their memory is bounded.
+words with the table, by position. Tables live as long as their worker, and
+start afresh when they reach ``MOST_WORDS`` so their memory is bounded.
 """
 
 from __future__ import annotations
@@ -15,12 +14,10 @@ import os
 import re
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain, pairwise
 
 import numpy as np
 
-MOST_CHARACTERS = 1 << 23
-_TOGETHER = 1 << 20  # characters of texts whose new words are encoded at once
+MOST_WORDS = 1_000_000
 
 # Separators that Python counts as white space and tokenizers do not.
 _CONTROL_SPACE = re.compile("[\x1c-\x1f]")
@@ -46,32 +43,12 @@ class WordTable:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keeps_space = self.tokenizer.encode(" ", add_special_tokens=False).ids != []
-        self.given: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
-        self.added, self.most = 0, MOST_CHARACTERS
-
-    def begin_with(self, words: dict[str, bytes], most: int) -> None:
-        """Hold these words and their packed ids from now on, and no more than
-        some ``most`` characters of others."""
-        if self.given is not words:
-            self.given, self.most = words, most
-            self._start_afresh()
-
-    def _start_afresh(self) -> None:
-        self.words, self.pieces, self.added = dict(self.given), {}, 0
-
-    def split(self, text: str) -> list[str]:
-        """Words whose ids, in order, are those of the text."""
-        if _CONTROL_SPACE.search(text):
-            return [text]
-        return _WITH_SPACE.findall(text) if self.keeps_space else text.split()
 
     def _encoded(self, texts: list[str]) -> Iterable[bytes]:
-        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
-        ends = np.cumsum([0, *map(len, ids)]) * 4
-        return (packed[start:end] for start, end in pairwise(ends.tolist()))
+        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(encoding.ids, dtype="<u4").tobytes()
 
     def _add(self, words: set[str]) -> None:
         whole, split = list(words), {}
@@ -88,29 +65,21 @@ class WordTable:
         for word, pieces in split.items():
             self.words[word] = b"".join([self.pieces[p] for p in pieces])
 
-    def _join(self, texts: list[str]) -> Iterable[bytes]:
-        split, missing = [self.split(text) for text in texts], set()
-        for words in split:
-            missing.update(set(words).difference(self.words))
-        if missing:
-            if self.added > self.most:
-                self._start_afresh()
-                missing = set(chain.from_iterable(split)).difference(self.words)
-            self.added += sum(map(len, missing))
-            self._add(missing)
-        for words in split:
-            yield b"".join(map(self.words.__getitem__, words))
-
     def encode(self, texts: Iterable[str | None]) -> Iterable[bytes]:
         """Packed ids of every text; a null text is an empty one."""
-        held, size = [], 0
         for text in texts:
-            held.append(text or "")
-            size += len(held[-1]) + 1
-            if size > _TOGETHER:
-                yield from self._join(held)
-                held, size = [], 0
-        yield from self._join(held)
+            if not text:
+                yield b""
+            elif _CONTROL_SPACE.search(text):
+                yield from self._encoded([text])
+            else:
+                words = _WITH_SPACE.findall(text) if self.keeps_space else text.split()
+                missing = set(words).difference(self.words)
+                if len(self.words) + len(missing) > MOST_WORDS:
+                    self.words, self.pieces, missing = {}, {}, set(words)
+                if missing:
+                    self._add(missing)
+                yield b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from controlscope.llm import bpe_codec, packing, wordtable
+from controlscope.llm import bpe_codec, corpus_words, packing
 
 
 def definition(name):
@@ -36,9 +36,9 @@ def test_table_holds_the_frequent_words(spark):
 
 def test_tables_of_words_start_afresh(monkeypatch):
     source = definition("byte_bpe_50k.json")
-    monkeypatch.setattr(wordtable, "MOST_CHARACTERS", 10)
-    monkeypatch.setattr(wordtable, "_TOGETHER", 10)
-    table, tokenizer = wordtable.WordTable(source), Tokenizer.from_str(source)
+    monkeypatch.setattr(corpus_words, "MOST_CHARACTERS", 10)
+    monkeypatch.setattr(corpus_words, "_TOGETHER", 10)
+    table, tokenizer = corpus_words.WordTable(source), Tokenizer.from_str(source)
     texts = ["some words here", "others there", "some words again", "x" * 100]
     assert list(table.encode(texts)) == [np.array(tokenizer.encode(t).ids, dtype="<u4").tobytes() for t in texts]
     assert len(table.words) == 1
