@@ -62,13 +62,22 @@ def features(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             runs *= np.uint32(0x01000193)
             runs += data[k : k + len(runs)] + np.uint32(1)
         runs *= np.uint32(0x9E3779B1)
-        # runs that reach into the next document are left to the document they begin in
-        yield _rows(runs >> np.uint32(32 - TABLE_BITS), family), np.minimum(block.offsets, len(runs))
+        yield _within(_rows(runs >> np.uint32(32 - TABLE_BITS), family), block.offsets, width)
     words, first = word_hashes(block, fold=False)
     shift = np.uint64(64 - TABLE_BITS)
     yield _rows(words >> shift, FAMILIES - 2), first
     pairs = mix(np.diff(words)) >> shift if len(words) else words
-    yield _rows(pairs, FAMILIES - 1), np.minimum(first, len(pairs))
+    yield _within(_rows(pairs, FAMILIES - 1), first, 2)
+
+
+def _within(runs: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``width`` items that end in the document they begin in, and each
+    document's first. ``first`` numbers the items, of which each begins a run
+    if enough follow."""
+    crossing = np.subtract.outer(first[1:-1], np.arange(1, width)).ravel()
+    keep = np.ones(len(runs), dtype=bool)
+    keep[crossing[(crossing >= 0) & (crossing < len(runs))]] = False
+    return runs[keep], np.concatenate([[0], np.cumsum(np.maximum(np.diff(first) - width + 1, 0))])
 
 
 def _rows(rows: np.ndarray, family: int) -> np.ndarray:

@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ def test_scores_of_odd_rows(odd, nothing, spark):
     assert quality_classifier.score(nothing, quality_classifier.train(nothing, labels)).count() == 0
 
 
+def test_a_score_depends_on_its_own_text_only():
+    texts = ["one", "", "two words", "é", None, "a b c d", "ab", "one", "x", "", "longer text with some more words"]
+    size = quality_classifier.FAMILIES << quality_classifier.TABLE_BITS
+    model = quality_classifier.QualityModel(np.random.default_rng(1).normal(0, 1, size).astype(np.float32), 0.1)
+    score = lambda texts: quality_classifier.score_texts(pa.array(texts, pa.string()), model).tolist()
+    alone = [score([text])[0] for text in texts]
+    assert score(texts) == alone and score(texts[::-1]) == alone[::-1]
+    assert score(texts[:4]) + score(texts[4:]) == alone
+    learned = [quality_classifier._averages(pa.array(own, pa.string())) for own in (texts, texts[:1])]
+    assert all(np.array_equal(a, b) for a, b in zip(learned[0][0], learned[1][0], strict=True))
+
+
 def test_rules_on_held_out_labels(tables):
     documents, labels = tables
     rules = quality_rules.learn_rules(documents, labels.where(f"not {HELD_OUT}"))
