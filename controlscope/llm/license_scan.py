@@ -23,32 +23,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Usual short notices and the first sentences of license texts, by SPDX id.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-]
+from controlscope.llm.license_wordings import WORDINGS
 
+_BEFORE, _AFTER = 6, 8  # words around a window that a mark may reach
+_DETAILS = {"mark": "string", "family": "string", "general": "boolean"}
 
 @dataclass(frozen=True)
 class ScanConfig:
+    """``reach`` is how many words after a general wording the part that tells
+    the variant may begin."""
+
     shingle_words: int = 5
     containment: float = 0.8
     bands: int = 20
     rows: int = 2
+    reach: int = 40
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """The built-in templates: license, text."""
-    return spark.createDataFrame(NOTICES, "license string, text string")
+    """The built-in templates: license, text, mark, family, general."""
+    return spark.createDataFrame(WORDINGS, "license string, text string, mark string, family string, general boolean")
 
 
 def _words(text: Column) -> Column:
@@ -79,7 +73,7 @@ def _bands(shingles: Column, config: ScanConfig) -> Column:
     return _let(F.transform(shingles, lambda shingle: F.xxhash64(shingle)), keys)
 
 
-def window_lengths(templates: list[int], spread: float = 1.15) -> list[int]:
+def window_lengths(templates: list[int], spread: float = 1.12) -> list[int]:
     """Few lengths, of which one is as long as any template or at most
     ``spread`` times longer."""
     lengths: list[int] = []
@@ -90,18 +84,19 @@ def window_lengths(templates: list[int], spread: float = 1.15) -> list[int]:
 
 
 def prepared_templates(templates: DataFrame, config: ScanConfig = ScanConfig()) -> DataFrame:
-    """license, shingles, n_words and anchors of every template with at least
-    one word. Anchors are the longest words of as many shingles as a match
-    can't all lack; the shingles with the longest words are taken, as long
-    words are rare."""
+    """license, mark, family, general, shingles, n_words and anchors of every
+    template with at least one word. Anchors are one word each of as many
+    shingles as a match can't all lack: the word license or else the longest,
+    as long words are rare."""
     shingles = F.col("shingles")
     needed = F.floor(F.size(shingles) * (1 - config.containment) + 1e-9).cast("int") + 1
-    longest = lambda shingle: F.array_max(F.transform(F.split(shingle, " "), lambda word: F.struct(F.char_length(word).alias("length"), word.alias("word"))))
+    longest = lambda shingle: F.array_max(F.transform(F.split(shingle, " "), lambda word: F.struct((word == "license").alias("named"), F.char_length(word).alias("length"), word.alias("word"))))
+    details = [(F.col(name) if name in templates.columns else F.lit(None)).cast(kind).alias(name) for name, kind in _DETAILS.items()]
     return (
         templates.where("text is not null")
-        .select("license", _words(F.col("text")).alias("words"))
+        .select("license", *details, _words(F.col("text")).alias("words"))
         .where("size(words) > 0")
-        .select("license", _shingles(F.col("words"), config.shingle_words).alias("shingles"), F.size("words").alias("n_words"))
+        .select("license", *_DETAILS, _shingles(F.col("words"), config.shingle_words).alias("shingles"), F.size("words").alias("n_words"))
         .withColumn("anchors", F.array_distinct(F.slice(F.sort_array(F.transform(shingles, longest), asc=False), F.lit(1), needed)["word"]))
     )
 
@@ -111,6 +106,10 @@ def scan(documents: DataFrame, templates: DataFrame, config: ScanConfig = ScanCo
 
     Returns a row per place: doc_id, license, first_word and last_word (numbers
     of words from 0) and containment, of the best window where several overlap.
+    Templates may also have ``mark``, a regular expression that the words in and
+    around a match must contain (in lower case, one space apart); and ``family``
+    and ``general``: a general template doesn't count where another of its family
+    is found with it or soon after.
     Null and empty texts have no matches; rows with one id count as one
     document. Templates are a library of notices: they pass through the driver
     and are broadcast. Other columns are not read.
@@ -120,11 +119,14 @@ def scan(documents: DataFrame, templates: DataFrame, config: ScanConfig = ScanCo
     anchors = sorted({word for row in known for word in row.anchors})
     if not known:
         return spark.createDataFrame([], f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, license string, first_word int, last_word int, containment double")
-    library = spark.createDataFrame([(row.license, row.shingles) for row in known], "license string, template array<string>")
+    library = spark.createDataFrame([(row.license, row.mark or "", row.family or "", bool(row.general), row.shingles) for row in known], "license string, mark string, family string, general boolean, template array<string>")
     library = library.withColumn("band", F.explode(_bands(F.col("template"), config)))
     bands = [row.band for row in library.select("band").distinct().collect()]
 
-    mentions = _let(F.lower("text"), lambda lower: reduce(Column.__or__, [F.contains(lower, F.lit(word)) for word in anchors]))
+    # short anchors are parts of many words, so they are looked for as whole words
+    long, short = [word for word in anchors if len(word) > 5], [word for word in anchors if len(word) <= 5]
+    found_in = lambda lower: [F.contains(lower, F.lit(word)) for word in long] + ([lower.rlike(f"(?<![\\p{{L}}\\p{{N}}])(?:{'|'.join(short)})(?![\\p{{L}}\\p{{N}}])")] if short else [])
+    mentions = _let(F.lower("text"), lambda lower: reduce(Column.__or__, found_in(lower)))
 
     def windows_of(words: Column) -> Column:
         """All windows around anchors, as structs."""
@@ -135,27 +137,33 @@ def scan(documents: DataFrame, templates: DataFrame, config: ScanConfig = ScanCo
             length += step - 1  # so that one window holds the whole of any passage
             first = lambda place: F.greatest(place - length + 1, F.lit(0))
             starts = F.array_distinct(F.flatten(F.transform(places, lambda place: F.sequence(first(place) - F.pmod(first(place), F.lit(step)), place, F.lit(step)))))
-            return F.transform(starts, lambda start: F.struct(start.alias("first_word"), F.slice(words, start + 1, F.lit(length)).alias("words")))
+            before = lambda start: F.greatest(start - _BEFORE, F.lit(0))
+            around = lambda start: F.slice(words, before(start) + 1, start + length + _AFTER - before(start))
+            return F.transform(starts, lambda start: F.struct(start.alias("first_word"), F.slice(words, start + 1, F.lit(length)).alias("words"), around(start).alias("around")))
 
         return _let(places, lambda places: F.concat(*[of_length(places, length) for length in window_lengths([row.n_words for row in known])]))
 
     windows = (
         documents.where(mentions)
         .select("doc_id", F.inline(_let(_words(F.col("text")), windows_of)))
-        .select("doc_id", "first_word", (F.col("first_word") + F.size("words") - 1).alias("last_word"), _shingles(F.col("words"), config.shingle_words).alias("shingles"))
+        .select("doc_id", "first_word", (F.col("first_word") + F.size("words") - 1).alias("last_word"), _shingles(F.col("words"), config.shingle_words).alias("shingles"), "around")
     )
     contained = F.size(F.array_intersect("template", "shingles")) / F.size("template")
     matches = (
         windows.withColumn("band", F.explode(F.filter(_bands(F.col("shingles"), config), lambda band: band.isin(bands))))
         .join(F.broadcast(library), "band")
-        .select("doc_id", "license", "first_word", "last_word", contained.alias("containment"))
-        .where(F.col("containment") >= config.containment)
+        .where(contained >= config.containment)
+        .where(F.rlike(F.concat(F.lit(" "), F.array_join("around", " "), F.lit(" ")), F.col("mark")))
+        .select("doc_id", "license", "family", "general", "first_word", "last_word", contained.alias("containment"), F.size("template").alias("extent"))
         .distinct()
     )
+    begins = F.when(F.col("general"), F.col("last_word") + config.reach).otherwise(F.col("first_word"))
+    told = F.max(F.when(~F.col("general"), F.col("last_word"))).over(Window.partitionBy("doc_id", "family").orderBy(begins).rangeBetween(Window.unboundedPreceding, 0))
+    matches = matches.withColumn("told", told).where(~F.col("general") | (F.coalesce("told", F.lit(-1)) < F.col("first_word")))
     of_license = Window.partitionBy("doc_id", "license").orderBy("first_word", "last_word")
     reached = F.max("last_word").over(of_license.rowsBetween(Window.unboundedPreceding, -1))
     place = F.sum((F.coalesce(reached, F.lit(-1)) < F.col("first_word")).cast("int")).over(of_license)
-    best = F.max(F.struct("containment", (F.col("first_word") - F.col("last_word")).alias("shortness"), (-F.col("first_word")).alias("earliness"))).alias("best")
+    best = F.max(F.struct("containment", "extent", (F.col("first_word") - F.col("last_word")).alias("shortness"), (-F.col("first_word")).alias("earliness"))).alias("best")
     return (
         matches.withColumn("place", place).groupBy("doc_id", "license", "place").agg(best)
         .select("doc_id", "license", (-F.col("best.earliness")).alias("first_word"), (-F.col("best.earliness") - F.col("best.shortness")).alias("last_word"), "best.containment")

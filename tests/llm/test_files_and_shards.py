@@ -3,6 +3,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from controlscope.llm import license_scan, sharding, warc_archive
 
@@ -56,3 +57,24 @@ def test_notices_are_found_where_they_stand(spark, odd, nothing):
     assert found[0, "Apache-2.0"].first_word == 200 and found[0, "Apache-2.0"].containment == 1
     assert license_scan.scan(odd, library).count() == license_scan.scan(nothing, library).count() == 0
     assert license_scan.scan(df, library.limit(0)).count() == 0
+
+
+def test_related_licenses_are_told_apart(spark):
+    # made-up notices in the usual wordings
+    program = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    creative = "This work is licensed under a Creative Commons {} International License."
+    texts = [
+        (program.format(";", "", ";", 2), "GPL-2.0"), (program.format(":", "", ",", 3), "GPL-3.0"), (program.format(";", "Lesser ", ";", "2.1"), "LGPL-2.1"),
+        (program.format(":", "Lesser ", ",", 3), "LGPL-3.0"), (program.format(":", "Affero ", ",", 3), "AGPL-3.0"), (program.format(":", "", ",", 3).split(", either")[0], "GPL"),
+        (bsd + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS", "BSD-2-Clause"), (bsd + "3. Neither the name of the copyright holder nor the names of its contributors", "BSD-3-Clause"), (bsd[:150], "BSD"),
+        (mit + ", subject to the following conditions:", "MIT"), (mit + ". THE SOFTWARE IS PROVIDED AS IS", "MIT-0"), ("Licensed under the MIT License", "MIT"), ("SPDX-License-Identifier: MIT", "MIT"),
+        (isc + ", provided that the above copyright notice", "ISC"), (isc + ". THE SOFTWARE IS PROVIDED AS IS", "0BSD"),
+        (creative.format("Attribution 4.0"), "CC-BY-4.0"), (creative.format("Attribution-ShareAlike 4.0"), "CC-BY-SA-4.0"), (creative.format("Attribution-NonCommercial 4.0"), "CC-BY-NC-4.0"), (creative.format("Attribution-NonCommercial-ShareAlike 3.0"), "CC-BY-NC-SA-3.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"), ("Released under CC0 1.0 Universal", "CC0-1.0"), ("Available under the GNU GPL v2", "GPL-2.0"), ("under the Mozilla Public License 1.1", "MPL-1.1"),
+    ]
+    df = spark.createDataFrame([(i, f"some words before {text} and some after") for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.scan(df, license_scan.notices(spark)).collect()}
+    assert found == {(i, license) for i, (_, license) in enumerate(texts)}
