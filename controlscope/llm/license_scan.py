@@ -15,7 +15,6 @@ words. All steps are built-in functions.
 
 from __future__ import annotations
 
-import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -62,13 +61,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _bands(shingles: Column, config: ScanConfig) -> Column:
-    """A key for each band: a hash of ``rows`` MinHash values. The order of
-    values is shuffled for each by an exclusive or with a number of its own."""
-    masks = random.Random(3)
+    """A key for each band: a hash of ``rows`` MinHash values. Every value
+    hashes the shingles anew with a seed of its own, so that their orders are
+    independent."""
 
     def keys(hashes: Column) -> Column:
-        least = lambda: F.array_min(F.transform(hashes, lambda value, mask=masks.getrandbits(63): value.bitwiseXOR(F.lit(mask))))
-        return F.array(*[F.xxhash64(F.lit(band), *[least() for _ in range(config.rows)]) for band in range(config.bands)])
+        least = lambda seed: F.array_min(F.transform(hashes, lambda value: F.xxhash64(value, F.lit(seed))))
+        return F.array(*[F.xxhash64(F.lit(band), *[least(band * config.rows + row) for row in range(config.rows)]) for band in range(config.bands)])
 
     return _let(F.transform(shingles, lambda shingle: F.xxhash64(shingle)), keys)
 

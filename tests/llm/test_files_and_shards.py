@@ -78,3 +78,12 @@ def test_related_licenses_are_told_apart(spark):
     df = spark.createDataFrame([(i, f"some words before {text} and some after") for i, (text, _) in enumerate(texts)], "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in license_scan.scan(df, license_scan.notices(spark)).collect()}
     assert found == {(i, license) for i, (_, license) in enumerate(texts)}
+
+
+def test_short_templates_are_retrieved_from_longer_windows(spark):
+    words = [f"w{i}" for i in range(4000)]
+    rows = [(words[i : i + 7], words[i : i + 8]) for i in range(0, 4000, 8)]
+    df = spark.createDataFrame(rows, "template array<string>, around array<string>")
+    config = license_scan.ScanConfig()
+    bands = lambda name: license_scan._bands(license_scan._shingles(F.col(name), config.shingle_words), config)
+    assert df.where(F.arrays_overlap(bands("template"), bands("around"))).count() >= 499
