@@ -85,11 +85,11 @@ def window_lengths(templates: list[int], spread: float = 1.12) -> list[int]:
 def prepared_templates(templates: DataFrame, config: ScanConfig = ScanConfig()) -> DataFrame:
     """license, mark, family, general, shingles, n_words and anchors of every
     template with at least one word. Anchors are one word each of as many
-    shingles as a match can't all lack: the word license or else the longest,
-    as long words are rare."""
+    shingles as a match can't all lack: license or cc if it has them, or else
+    the longest, as long words are rare."""
     shingles = F.col("shingles")
     needed = F.floor(F.size(shingles) * (1 - config.containment) + 1e-9).cast("int") + 1
-    longest = lambda shingle: F.array_max(F.transform(F.split(shingle, " "), lambda word: F.struct((word == "license").alias("named"), F.char_length(word).alias("length"), word.alias("word"))))
+    longest = lambda shingle: F.array_max(F.transform(F.split(shingle, " "), lambda word: F.struct(word.isin("license", "cc").alias("named"), F.char_length(word).alias("length"), word.alias("word"))))
     details = [(F.col(name) if name in templates.columns else F.lit(None)).cast(kind).alias(name) for name, kind in _DETAILS.items()]
     return (
         templates.where("text is not null")
