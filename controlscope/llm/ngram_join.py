@@ -1,9 +1,8 @@
 """Similarity join of texts on the Jaccard index of their word shingles.
 
-A forest of prefix tries over MinHash signatures proposes candidates. Texts
-that agree on a prefix of a tree's hashes are compared by their whole
-signatures; the prefix starts long and is shortened until a pair at the
-threshold is found with the target recall. Groups of candidates are then
+Fixed bands of MinHash signatures propose candidates. Texts that agree on all
+hashes of a band are compared by their whole signatures; bands are as long as
+the target recall for a pair at the threshold allows. Groups of candidates are then
 verified exactly, on the shingles of their whole texts.
 
 Copies with the same shingles form one class and are compared once. Links are
@@ -33,7 +32,7 @@ _COLUMNS = 4096  # shingles in one block of the incidence matrix
 
 @dataclass(frozen=True)
 class JoinConfig:
-    """``trees`` tries of ``longest_prefix`` hashes; ``recall`` is the least
+    """``trees`` bands of at most ``longest_prefix`` hashes; ``recall`` is the least
     chance that a pair at ``threshold`` becomes a candidate. ``chunk_rows`` and
     ``chunk_bytes`` bound what is compared in one step. Signatures whose
     agreement is more than ``slack`` below the threshold (some four standard
