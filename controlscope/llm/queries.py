@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.llm import bpe_codec, exact_dedup, license_scan, line_dedup, ngram_join, packing, quality_classifier, quality_rules, sharding, warc_archive
+from controlscope.llm import bpe_codec, exact_dedup, license_scan, line_dedup, ngram_join, packing, prefix_bpe, quality_classifier, quality_rules, sharding, warc_archive
 
 ACCEPTED_SCORE = 0.7
 SHARDS = 40
@@ -107,3 +107,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     middle = documents.agg(F.expr("try_divide(min(doc_id), 2) + try_divide(max(doc_id), 2)")).first()[0] or 0
     found = exact_dedup.deduplicate(documents, F.col("doc_id") <= middle)
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def prefix_token_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every text through the last tokens of its byte prefixes, decode
+    the ids again, and give digests of both."""
+    ranks = prefix_bpe.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
+    decoded = prefix_bpe.decode(prefix_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text"), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
