@@ -29,8 +29,9 @@ from controlscope.llm.textgrams import Block, blocks
 SPACE, LETTER, NUMBER, OTHER = range(4)
 _NEVER = np.int64(1) << 40  # later than any merge
 _LONG = 256  # bytes of a piece that is no longer encoded side by side with others
-_BLOCK = 8 << 20  # bytes of texts that share their distinct pieces
-_TOKENS = 1 << 20  # ids that are joined with their bytes in one step
+_BLOCK = 4 << 20  # bytes of texts that share their distinct pieces
+_STEP = 1 << 18  # bytes of distinct pieces that are encoded side by side
+_TOKENS = 1 << 18  # ids that are joined with their bytes in one step
 
 
 def read_ranks(lines: str) -> dict[bytes, int]:
@@ -248,6 +249,17 @@ class Vocabulary:
         out[np.cumsum(counts)[pieces] - 1 - steps] = ids
         return out, counts
 
+    def _encode_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces and the number of ids of each, computed for some
+        ``_STEP`` bytes of pieces at a time."""
+        found, at = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64))], 0
+        while at < len(offsets) - 1:
+            to = max(int(np.searchsorted(offsets, offsets[at] + _STEP, side="right")) - 1, at + 1)
+            own = offsets[at : to + 1] - offsets[at]
+            found.append(self.read_back(self.last_tokens(data[offsets[at] : offsets[to]], own), own))
+            at = to
+        return np.concatenate([ids for ids, _ in found]), np.concatenate([counts for _, counts in found])
+
     def split(self, block: Block) -> np.ndarray:
         """First bytes of the pieces of all texts, and the end of the block.
 
@@ -308,14 +320,14 @@ class Vocabulary:
         other = distinct.take(pa.array(rest))
         data, offsets = _buffers(other)
         if last is None:
-            ids, counts = self.read_back(self.last_tokens(data, offsets), offsets)
+            ids, counts = self._encode_pieces(data, offsets)
         else:
             inside = np.repeat(whole < 0, np.diff(cuts))
             ids, counts = self.read_back(last[inside], offsets)
         sizes = np.ones(len(distinct), dtype=np.int64)
         sizes[rest] = counts
         first = np.cumsum(sizes) - sizes
-        flat = np.empty(int(sizes.sum()), dtype=np.int64)
+        flat = np.empty(int(sizes.sum()), dtype=np.int32)
         flat[first[whole >= 0]] = whole[whole >= 0]
         flat[_ranges(first[rest], counts)] = ids
         lengths = sizes[place]
@@ -353,7 +365,7 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], prefixes: str | Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"], _BLOCK >> 3 if prefixes else _BLOCK):
+            for block in blocks(batch["text"], _BLOCK >> 2 if prefixes else _BLOCK):
                 ids, first, last = vocabulary.value.encode(block, keep=prefixes is not None)
                 columns = [*batch.slice(block.first, len(block)).columns, _lists(ids, first)]
                 if prefixes:
@@ -406,7 +418,7 @@ def encode_edited(encoded: DataFrame, ranks: Mapping[bytes, int], prefixes: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for new in blocks(batch[edited], _BLOCK >> 3):
+            for new in blocks(batch[edited], _BLOCK >> 2):
                 own = batch.slice(new.first, len(new))
                 old = next(iter(blocks(own["text"], 1 << 40)))
                 known = _unchanged(vocabulary.value, old, new, own[prefixes].to_pylist())
