@@ -8,6 +8,8 @@ depends on the session time zone: results are wall-clock ``timestamp_ntz``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ US_DATE_SHORT_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{2})$"
 CENTURY_PIVOT = 69
 
 
+def midnight(as_of: dt.date | Column) -> Column:
+    """An audit's as-of date: a date, a time or a column that differs between
+    populations. A date stands for its first moment."""
+    return (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("timestamp_ntz")
+
+
 def iso_date_text(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text of a date or timestamp, empty for null."""
     return F.coalesce(F.date_format(_col(c), "yyyy-MM-dd"), F.lit(""))

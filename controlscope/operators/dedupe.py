@@ -23,7 +23,8 @@ def first_per_key(
 ) -> DataFrame:
     """One row per key group with at least ``min_count`` rows: the keys, the
     ``carry`` columns of the row with the lowest ``order_col``, and the group
-    size. Null keys form their own group (null equals null)."""
+    size. Null keys form their own group (null equals null). ``order_col`` must
+    be unique within a group."""
     first = df.groupBy(*keys).agg(F.count("*").alias(count_col), F.min(order_col).alias("_first"))
     if min_count > 1:
         first = first.where(F.col(count_col) >= min_count)
@@ -31,4 +32,4 @@ def first_per_key(
     found = F.col(order_col) == F.col("_first")
     for k in keys:
         found &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
-    return df.join(named, found).select(*keys, count_col, *[c for c in carry if c not in keys]).dropDuplicates(list(keys))
+    return df.join(named, found).select(*keys, count_col, *[c for c in carry if c not in keys])

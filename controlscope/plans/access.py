@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.functions.dates import add_timestamps, iso_date_text, whole_days_truncated
+from controlscope.functions.dates import add_timestamps, iso_date_text, midnight, whole_days_truncated
 from controlscope.functions.text import norm
 from controlscope.operators.dedupe import first_per_key
 from controlscope.operators.fanout import Rule, fan_out, text
@@ -54,7 +54,7 @@ class AccessConfig:
     """Review parameters. Keywords match as substrings of the normalised
     role; high-risk systems match the raw system value exactly."""
 
-    as_of: dt.datetime = dt.datetime(2026, 6, 30)
+    as_of: dt.datetime | Column = dt.datetime(2026, 6, 30)
     dormant_days: int = 90
     privileged_keywords: tuple[str, ...] = (
         "admin", "administrator", "superuser", "root", "privileged", "sysadmin", "dba", "owner",
@@ -66,11 +66,12 @@ class AccessConfig:
     mfa_off_values: tuple[str, ...] = ("no", "false", "0", "")
 
 
-def _as_of(cfg: AccessConfig) -> Column:
-    as_of = cfg.as_of
-    if not isinstance(as_of, dt.datetime):
-        as_of = dt.datetime.combine(as_of, dt.time())
-    return F.lit(as_of).cast("timestamp_ntz")
+def _login_age(df: DataFrame, cfg: AccessConfig) -> DataFrame:
+    """Add the parsed login and whole days since then."""
+    days = whole_days_truncated(F.col("last_login_ts"), midnight(cfg.as_of))
+    return add_timestamps(df, {"last_login_ts": "last_login"}).withColumn(
+        "days_since_login", F.greatest(F.lit(0), F.coalesce(days, F.lit(NO_LOGIN_DAYS))).cast("int")
+    )
 
 
 def classify(df: DataFrame, cfg: AccessConfig = AccessConfig()) -> DataFrame:
@@ -81,14 +82,8 @@ def classify(df: DataFrame, cfg: AccessConfig = AccessConfig()) -> DataFrame:
     for k in keywords:
         privileged = privileged | role.contains(k)
     level = norm("access_level")
-    df = add_timestamps(df, {"last_login_ts": "last_login"})
-    login = F.col("last_login_ts")
-    days = F.greatest(
-        F.lit(0), F.coalesce(whole_days_truncated(login, _as_of(cfg)), F.lit(NO_LOGIN_DAYS))
-    ).cast("int")
-    return df.select(
+    return _login_age(df, cfg).select(
         "*",
-        days.alias("days_since_login"),
         privileged.alias("is_privileged"),
         F.coalesce(F.col("system").isin(*cfg.high_risk_systems), F.lit(False)).alias("is_high_risk_system"),
         norm("department").isin(*cfg.it_departments).alias("is_it"),
@@ -172,17 +167,17 @@ def row_findings(classified: DataFrame, cfg: AccessConfig = AccessConfig(),
     )
 
 
-def duplicate_groups(classified: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def duplicate_groups(df: DataFrame, cfg: AccessConfig = AccessConfig(), keys: Sequence[str] = ()) -> DataFrame:
     """One row per raw (user_id, system) pair found on two or more rows,
-    carrying the columns of its lowest row_id and the group size."""
-    carry = ["row_id", "name", "email", "department", "role", "last_login_ts",
-             "days_since_login", "status", "mfa_enabled"]
-    return first_per_key(classified, [*keys, "user_id", "system"], "row_id", carry, min_count=2)
+    carrying the columns of its lowest row_id and the group size. Only the
+    logins of these rows are parsed."""
+    carry = ["row_id", "name", "email", "department", "role", "last_login", "status", "mfa_enabled"]
+    return _login_age(first_per_key(df, [*keys, "user_id", "system"], "row_id", carry, min_count=2), cfg)
 
 
-def duplicate_findings(classified: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def duplicate_findings(df: DataFrame, cfg: AccessConfig = AccessConfig(), keys: Sequence[str] = ()) -> DataFrame:
     """Duplicate-access findings in the findings layout."""
-    groups = duplicate_groups(classified, keys)
+    groups = duplicate_groups(df, cfg, keys)
     return groups.select(
         *[F.col(c) for c in keys],
         "row_id", "user_id", "name", "email", "department", "role", "system",
@@ -210,8 +205,7 @@ def findings(df: DataFrame, cfg: AccessConfig = AccessConfig(), keys: Sequence[s
 
     ``keys`` names population columns (for example an export file id); the
     duplicate check then runs within each population."""
-    classified = classify(df, cfg)
-    return row_findings(classified, cfg, keys=keys).unionByName(duplicate_findings(classified, keys))
+    return row_findings(classify(df, cfg), cfg, keys=keys).unionByName(duplicate_findings(df, cfg, keys))
 
 
 def rule_table(df: DataFrame, label: str, cfg: AccessConfig = AccessConfig()) -> DataFrame:
@@ -221,16 +215,16 @@ def rule_table(df: DataFrame, label: str, cfg: AccessConfig = AccessConfig()) ->
     )
 
 
-def summary(findings_df: DataFrame) -> DataFrame:
+def summary(findings_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Finding type by severity, zero-filled, with a row total."""
     sev = F.col("risk_rating")
     counts = [
         F.count_if(sev == s).alias(s.lower()) for s in ("Critical", "High", "Medium", "Low")
     ]
     return (
-        findings_df.groupBy("finding_type")
+        findings_df.groupBy(*keys, "finding_type")
         .agg(*counts)
-        .select("finding_type", "critical", "high", "medium", "low",
+        .select(*keys, "finding_type", "critical", "high", "medium", "low",
                 (F.col("critical") + F.col("high") + F.col("medium") + F.col("low")).alias("total"))
     )
 
@@ -246,10 +240,10 @@ def kpis(df: DataFrame, findings_df: DataFrame) -> DataFrame:
     return inputs.crossJoin(reach)
 
 
-def listing(df: DataFrame) -> DataFrame:
+def listing(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Population listing with an ISO login date and no derived columns."""
     return add_timestamps(df, {"_login_ts": "last_login"}).select(
-        "row_id", "user_id", "name", "email", "department", "role", "system", "access_level",
+        *keys, "row_id", "user_id", "name", "email", "department", "role", "system", "access_level",
         iso_date_text("_login_ts").alias("last_login"),
         "status", "mfa_enabled",
     )
@@ -329,7 +323,7 @@ def contractor_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
-    groups = duplicate_groups(classify(_load(spark, folder)))
+    groups = duplicate_groups(_load(spark, folder))
     return groups.select(
         "row_id", "user_id", "system", "name", "days_since_login",
         F.lit("Multiple").alias("access_level"), "record_count",

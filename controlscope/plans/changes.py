@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from controlscope.functions.dates import add_timestamps, iso_date_text
+from controlscope.functions.dates import add_timestamps, iso_date_text, midnight
 from controlscope.functions.text import norm, strip_ws
 from controlscope.operators.fanout import Rule, fan_out, text
 from controlscope.operators.profile import quality_profile, severity_counts
@@ -55,7 +55,7 @@ REVIEWER_COLUMNS = (
 
 @dataclass(frozen=True)
 class ChangeConfig:
-    as_of: dt.date = dt.date(2026, 6, 30)
+    as_of: dt.date | Column = dt.date(2026, 6, 30)
     sample_size: int | None = None
     seed: int = 42
     not_tested_values: tuple[str, ...] = ("no", "false", "0", "")
@@ -198,20 +198,22 @@ SAMPLE_COLUMNS = (
 
 
 def workpaper(sample_df: DataFrame, exceptions_df: DataFrame) -> DataFrame:
-    """Annotate the sample from the exceptions, matched on change_id.
+    """Annotate the sample from the exceptions, matched on change_id; rows
+    without one share their marks.
 
     Only exceptions of sampled ids are aggregated (a semi-join first), so the
     per-id flags are bounded by the sample, not the population."""
-    ids = sample_df.select("change_id").where(F.col("change_id").isNotNull()).distinct()
+    same_id = F.col("change_id").eqNullSafe(F.col("_id"))
+    ids = sample_df.select(F.col("change_id").alias("_id")).distinct()
     flags = (
-        exceptions_df.join(ids, "change_id", "left_semi")
-        .groupBy("change_id")
+        exceptions_df.join(ids, same_id, "left_semi")
+        .groupBy(F.col("change_id").alias("_id"))
         .agg(F.bool_or(F.col("exception_type") == MISSING_APPROVAL).alias("_missing_approval"))
     )
-    joined = sample_df.join(flags, "change_id", "left")
+    joined = sample_df.join(flags, same_id, "left")
     approval = (
         F.when(F.coalesce(F.col("_missing_approval"), F.lit(False)), APPROVAL_MISSING_MARK)
-        .when(F.col("approved_by").isNotNull(), "Yes")
+        .when(norm("approved_by") != "", "Yes")
         .otherwise("")
     )
     notes = F.when(F.col("_missing_approval").isNotNull(), EXCEPTION_NOTE).otherwise("")
@@ -226,16 +228,14 @@ def workpaper(sample_df: DataFrame, exceptions_df: DataFrame) -> DataFrame:
     )
 
 
-def listing(df: DataFrame) -> DataFrame:
+def listing(prepared_df: DataFrame) -> DataFrame:
     """The full log with ISO dates ('' when a date does not parse)."""
-    parsed = add_timestamps(df, {"_rts": "request_date", "_ats": "approval_date",
-                                 "_its": "implementation_date"})
-    return parsed.select(
+    return prepared_df.select(
         "row_id", "change_id", "description", "category", "requested_by", "approved_by",
         "implemented_by",
-        iso_date_text("_rts").alias("request_date"),
-        iso_date_text("_ats").alias("approval_date"),
-        iso_date_text("_its").alias("implementation_date"),
+        iso_date_text("request_ts").alias("request_date"),
+        iso_date_text("approval_ts").alias("approval_date"),
+        iso_date_text("implementation_ts").alias("implementation_date"),
         "status", "is_emergency", "tested",
     )
 
@@ -271,7 +271,7 @@ def summary(exceptions_df: DataFrame, plan: SamplePlan, cfg: ChangeConfig = Chan
         F.lit(plan.random_count).cast("bigint").alias("random_count"),
         "exceptions",
         F.lit(plan.method).alias("sampling_method"),
-        F.lit(cfg.as_of).alias("run_date"),
+        midnight(cfg.as_of).cast("date").alias("run_date"),
     )
 
 
@@ -334,7 +334,7 @@ def change_audit(df: DataFrame, cfg: ChangeConfig = ChangeConfig()) -> dict[str,
     spark = df.sparkSession
     return {
         "quality": quality(prep),
-        "full_log": listing(df),
+        "full_log": listing(prep),
         "exceptions": exc,
         "workpaper": workpaper(drawn, exc),
         "evidence": evidence(drawn),
@@ -428,7 +428,7 @@ def workpaper_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_job(spark: SparkSession, folder: str) -> DataFrame:
-    return listing(read_table(spark, folder, TABLE))
+    return listing(prepare(read_table(spark, folder, TABLE)))
 
 
 def evidence_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,8 +487,7 @@ s0 AS (
   UNION ALL SELECT d.* EXCLUDE (draw), 'Random Sample (seed=42)' FROM d, kk WHERE d.draw <= kk.k),
 s AS (SELECT row_number() OVER (ORDER BY change_id NULLS FIRST, row_id) AS sample_number, * FROM s0),
 flags AS (
-  SELECT change_id, bool_or(exception_type = '{MISSING_APPROVAL}') AS missing FROM x
-  WHERE change_id IS NOT NULL GROUP BY change_id)
+  SELECT change_id, bool_or(exception_type = '{MISSING_APPROVAL}') AS missing FROM x GROUP BY change_id)
 """
 
 
@@ -522,11 +521,11 @@ NO_IMPL_DATE_SQL = _sql_rule(NO_IMPL_DATE)
 WORKPAPER_SQL = _sql_base() + f"""SELECT s.sample_number, s.row_id, s.change_id, s.description, s.category,
   s.is_emergency, s.selection_method,
   CASE WHEN coalesce(f.missing, false) THEN '{APPROVAL_MISSING_MARK}'
-       WHEN s.approved_by IS NOT NULL THEN 'Yes' ELSE '' END AS approval_documented,
+       WHEN s.app <> '' THEN 'Yes' ELSE '' END AS approval_documented,
   '' AS testing_evidence, '' AS sod_verified, '' AS impl_date_matches,
-  CASE WHEN f.change_id IS NOT NULL THEN '{EXCEPTION_NOTE}' ELSE '' END AS auditor_notes,
+  CASE WHEN f.missing IS NOT NULL THEN '{EXCEPTION_NOTE}' ELSE '' END AS auditor_notes,
   '' AS workpaper_conclusion, '' AS auditor_initials, '' AS review_date
-FROM s LEFT JOIN flags f ON f.change_id = s.change_id"""
+FROM s LEFT JOIN flags f ON f.change_id IS NOT DISTINCT FROM s.change_id"""
 LISTING_SQL = _sql_base() + f"""SELECT row_id, change_id, description, category, requested_by, approved_by,
   implemented_by, {_sql_dates()}, status, is_emergency, tested FROM p"""
 EVIDENCE_SQL = _sql_base() + f"""SELECT sample_number, row_id, change_id, requested_by, approved_by,

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from controlscope.operators.fanout import fan_out
 from controlscope.plans import access, changes, receivables, risks
 from controlscope.sources import csv_exports
-from controlscope.sources.reports import csv_roundtrip, parquet_roundtrip
 from controlscope.sources.tables import read_table
-from controlscope.session import new_output_folder
 
 AREAS = ("access", "receivables", "changes", "risks")
 UNION_COLUMNS = ("area", "row_id", "subject", "finding_type", "severity")
@@ -123,41 +121,3 @@ def findings_by_file(spark: SparkSession, folder: str) -> DataFrame:
         acc.unionByName(ar).unionByName(ch).unionByName(rk)
         .groupBy("export_id", "kind", "severity").agg(F.count("*").alias("n"))
     )
-
-
-def _report_tables(spark: SparkSession, folder: str, with_access: bool, heat_map: bool) -> dict:
-    acc_df = read_table(spark, folder, access.TABLE)
-    ar_df = read_table(spark, folder, receivables.TABLE)
-    ch_df = read_table(spark, folder, changes.TABLE)
-    rk_df = read_table(spark, folder, risks.TABLE)
-    out: dict[tuple[str, str], DataFrame] = {}
-    if with_access:
-        acc_b = access.review(acc_df)
-        out[("access", "findings")] = acc_b["findings"]
-        out[("access", "summary")] = acc_b["summary"]
-        out[("access", "listing")] = acc_b["listing"]
-    ar_b = receivables.aging_report(ar_df)
-    for t in ("invoice_aging", "customer_summary", "exceptions", "summary"):
-        out[("receivables", t)] = ar_b[t]
-    ch_b = changes.change_audit(ch_df)
-    for t in ("full_log", "exceptions", "workpaper", "evidence", "summary"):
-        out[("changes", t)] = ch_b[t]
-    rk_b = risks.risk_assessment(rk_df)
-    for t in ("scored_register", "exceptions", "heat_map", "summary"):
-        if t != "heat_map" or heat_map:
-            out[("risks", t)] = rk_b[t]
-    return out
-
-
-def csv_report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the receivables, change and risk report tables as headed CSV
-    files and check that each reads back unchanged."""
-    tables = _report_tables(spark, folder, with_access=False, heat_map=False)
-    return csv_roundtrip(spark, tables, new_output_folder(spark, "csv_reports"))
-
-
-def parquet_report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all four report bundles as Parquet datasets under one base path
-    and check each reads back with the same schema and rows."""
-    tables = _report_tables(spark, folder, with_access=True, heat_map=True)
-    return parquet_roundtrip(spark, tables, new_output_folder(spark, "parquet_reports"))

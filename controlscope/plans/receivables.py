@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from controlscope.functions.amounts import MONEY, parse_amount
 from controlscope.functions.bands import AGING_LABELS, aging_bucket
-from controlscope.functions.dates import add_dates, iso_date_text
+from controlscope.functions.dates import add_dates, iso_date_text, midnight
 from controlscope.functions.text import norm, strip_ws
 from controlscope.operators.fanout import Rule, fan_out, text
 from controlscope.operators.profile import quality_profile, severity_counts
@@ -66,7 +66,7 @@ BUCKET_COLUMNS: dict[str, str] = {
 
 @dataclass(frozen=True)
 class AgingConfig:
-    as_of: dt.date = dt.date(2026, 6, 30)
+    as_of: dt.date | Column = dt.date(2026, 6, 30)
     threshold_pct: float = 20.0
     critical_pct: float = 35.0
     top: int = 10
@@ -134,7 +134,7 @@ def open_items(normalized: DataFrame) -> DataFrame:
 
 def aged(open_df: DataFrame, cfg: AgingConfig = AgingConfig()) -> DataFrame:
     """Add signed days past due, the overdue flag and the aging bucket."""
-    days = F.datediff(F.lit(cfg.as_of), F.col("due_date")).cast("int")
+    days = F.datediff(midnight(cfg.as_of), F.col("due_date")).cast("int")
     return open_df.select(
         "*",
         days.alias("days_past_due"),
@@ -328,7 +328,7 @@ def executive_summary(rollup_df: DataFrame, exceptions_df: DataFrame,
         F.count_if(F.col("risk_rating").isin("High", "Critical")).alias("high_critical_findings")
     )
     return totals.crossJoin(high).select(
-        F.lit(cfg.as_of).alias("as_of_date"),
+        midnight(cfg.as_of).cast("date").alias("as_of_date"),
         "open_invoices", "customers", "total_open_balance", "positive_exposure",
         "overdue_positive_balance", "high_critical_findings",
         F.coalesce(F.col("_top.c"), F.lit("")).alias("top_customer"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from controlscope.functions.amounts import parse_number
 from controlscope.functions.bands import RISK_BANDS, risk_rating
-from controlscope.functions.dates import add_timestamps, iso_date_text, whole_days_floored
+from controlscope.functions.dates import add_timestamps, iso_date_text, midnight, whole_days_floored
 from controlscope.functions.text import norm
 from controlscope.operators.fanout import Rule, fan_out, text
 from controlscope.operators.profile import quality_profile, severity_counts
@@ -50,20 +50,13 @@ CLOSED_STATUSES = ("closed", "resolved")
 
 @dataclass(frozen=True)
 class RiskConfig:
-    as_of: dt.datetime = dt.datetime(2026, 6, 30)
+    as_of: dt.datetime | Column = dt.datetime(2026, 6, 30)
     weak_residual: float = 10.0
     overdue_high_days: int = 30
     overdue_critical_days: int = 90
     stale_days: int = 90
 
 
-def _as_of(cfg: RiskConfig) -> Column:
-    as_of = cfg.as_of
-    if not isinstance(as_of, dt.datetime):
-        as_of = dt.datetime.combine(as_of, dt.time())
-    return F.lit(as_of).cast("timestamp_ntz")
-
-
 def _in_scale(c: Column) -> Column:
     return F.coalesce(c.between(SCALE_MIN, SCALE_MAX), F.lit(False))
 
@@ -102,7 +95,7 @@ def score(df: DataFrame, cfg: RiskConfig = RiskConfig()) -> DataFrame:
     inherent = lik * imp
     residual = F.bround(inherent * (F.lit(1.0) - factor), 1)
     due = F.col("due_ts")
-    days_late = F.coalesce(whole_days_floored(due, _as_of(cfg)), F.lit(0))
+    days_late = F.coalesce(whole_days_floored(due, midnight(cfg.as_of)), F.lit(0))
     return valid.select(
         "*",
         inherent.alias("inherent_score"),
@@ -279,7 +272,7 @@ def executive_summary(scored: DataFrame, exceptions_df: DataFrame,
         F.count("*").alias("total_exceptions"),
     )
     return main.crossJoin(exc).select(
-        F.lit(cfg.as_of.date() if isinstance(cfg.as_of, dt.datetime) else cfg.as_of).alias("report_date"),
+        midnight(cfg.as_of).cast("date").alias("report_date"),
         "total_risks", "residual_critical", "residual_high", "residual_medium", "residual_low",
         "residual_unknown", "no_controls", "no_owner", "overdue_mitigations", "overdue_risks",
         "total_exceptions", "avg_inherent", "avg_residual", "avg_reduction_pct",
@@ -583,20 +576,16 @@ def _fill_owner() -> str:
 SUMMARY_SQL = _fill_owner()
 
 
-def heat_members(scored: DataFrame) -> DataFrame:
-    """Heat-map membership as rows: one row per valid risk with its cell and
-    its rank inside the cell. Unlike the id arrays of ``heat_map``, this form
+def heat_members(ranked: DataFrame) -> DataFrame:
+    """Heat-map membership as rows, from the ranked register: one row per valid
+    risk with its cell and rank. Unlike the id arrays of ``heat_map``, this form
     never gathers a crowded cell into one row."""
-    ranked = global_rank(scored.select(
-        "row_id", "risk_id", "residual_score",
-        F.floor("likelihood_num").cast("int").alias("likelihood"),
-        F.floor("impact_num").cast("int").alias("impact"),
-    ), rank_order())
     return ranked.select(
-        "likelihood", "impact", F.col("rank").alias("register_rank"), "row_id",
+        F.floor("likelihood").cast("int").alias("likelihood"), F.floor("impact").cast("int").alias("impact"),
+        F.col("rank").alias("register_rank"), "row_id",
         F.coalesce(F.col("risk_id"), F.lit("")).alias("risk_id"),
     )
 
 
 def heat_members_job(spark: SparkSession, folder: str) -> DataFrame:
-    return heat_members(_scored(spark, folder))
+    return heat_members(register(_scored(spark, folder)))

@@ -17,7 +17,9 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no file in it
+            raise
         return None
 
 

@@ -68,7 +68,7 @@ def test_duplicates_take_lowest_row_and_null_keys_group(spark):
         dict(row_id=11, user_id=None, system="CRM", name="N2"),
     ]
     df = table(spark, ACCESS_COLS, rows, ACCESS_DEFAULTS)
-    dups = access.duplicate_findings(access.classify(df)).collect()
+    dups = access.duplicate_findings(df).collect()
     got = sorted((r.row_id, r.user_id, r.name, r.access_level) for r in dups)
     assert got == [(3, "E9", "First", "Multiple"), (10, None, "N1", "Multiple")]
 

@@ -107,3 +107,17 @@ def test_summary_counts(spark, sf01):
     assert s.sample_size_selected == drawn.count() == plan.emergencies + plan.random_count
     assert s.exceptions == exc.count()
     assert s.normal_changes == s.population - s.emergency_changes
+
+
+def test_workpaper_rows_without_an_id_share_their_marks(spark):
+    # Two sampled changes have no id; one of them lacks an approver.
+    rows = [
+        dict(row_id=1, change_id=None, approved_by="Ann"),
+        dict(row_id=2, change_id=None, approved_by=None),
+        dict(row_id=3, change_id="CHG-3", approved_by="Ann"),
+    ]
+    prep = _prep(spark, rows)
+    wp = C.workpaper(C.sample(prep, C.plan_sample(prep)), C.exceptions(prep)).orderBy("row_id").collect()
+    assert [(r.approval_documented, r.auditor_notes) for r in wp] == [
+        ("No ⚠️", "⚠️ See Exceptions Sheet"), ("No ⚠️", "⚠️ See Exceptions Sheet"), ("Yes", ""),
+    ]

@@ -49,7 +49,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf01):
 
 def test_heat_members_agree_with_heat_map(spark, sf01):
     scored = risks.score(spark.read.parquet(f"{sf01}/risk_register.parquet"))
-    members = risks.heat_members(scored)
+    members = risks.heat_members(risks.register(scored))
     cells = {(r.likelihood, r.impact): r.risk_ids for r in risks.heat_map(scored).collect()}
     grouped = {}
     for r in members.orderBy("register_rank").collect():
