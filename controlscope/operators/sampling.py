@@ -35,6 +35,14 @@ def sample_target(population: int, override: int | None = None,
     return large_size
 
 
+def sample_target_column(population: Column, override: int | None = None) -> Column:
+    """``sample_target`` of a column of populations."""
+    if override is not None and override > 0:
+        return F.least(F.lit(int(override)), population)
+    sizes = [(n, sample_target(n)) for n in (25, 100)]  # from these populations on, a fixed size
+    return F.when(population < sizes[0][0], population).when(population < sizes[1][0], sizes[0][1]).otherwise(sizes[1][1])
+
+
 def hash_key(seed: int, key: Column) -> Column:
     """Sort key of a row in the seeded draw: md5 hex of ``seed:key``."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(key.cast("string"), F.lit(""))))

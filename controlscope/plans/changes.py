@@ -46,7 +46,10 @@ TARGETED = "Targeted — Emergency Change"
 APPROVAL_MISSING_MARK = "No ⚠️"
 EXCEPTION_NOTE = "⚠️ See Exceptions Sheet"
 AUDIT_PERIOD = "Full CSV range"
-METHOD_NAME = "Illustrative risk-based sampling"
+METHOD = (
+    "Illustrative risk-based sampling | Population: %d | Sample Size: %d | "
+    "Emergency (targeted): %d | Random: %d | Random seed: %d"
+)
 REVIEWER_COLUMNS = (
     "testing_evidence", "sod_verified", "impl_date_matches",
     "workpaper_conclusion", "auditor_initials", "review_date",
@@ -151,11 +154,7 @@ class SamplePlan:
 
     @property
     def method(self) -> str:
-        return (
-            f"{METHOD_NAME} | Population: {self.population} | Sample Size: {self.target} | "
-            f"Emergency (targeted): {self.emergencies} | Random: {self.random_count} | "
-            f"Random seed: {self.seed}"
-        )
+        return METHOD % (self.population, self.target, self.emergencies, self.random_count, self.seed)
 
 
 def plan_sample(prepared_df: DataFrame, cfg: ChangeConfig = ChangeConfig()) -> SamplePlan:
@@ -197,17 +196,20 @@ SAMPLE_COLUMNS = (
 )
 
 
-def workpaper(sample_df: DataFrame, exceptions_df: DataFrame) -> DataFrame:
+def workpaper(sample_df: DataFrame, exceptions_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Annotate the sample from the exceptions, matched on change_id; rows
     without one share their marks.
 
     Only exceptions of sampled ids are aggregated (a semi-join first), so the
     per-id flags are bounded by the sample, not the population."""
     same_id = F.col("change_id").eqNullSafe(F.col("_id"))
-    ids = sample_df.select(F.col("change_id").alias("_id")).distinct()
+    for key in keys:
+        same_id &= F.col(key) == F.col(f"_{key}")
+    of_population = [F.col(key).alias(f"_{key}") for key in keys]
+    ids = sample_df.select(*of_population, F.col("change_id").alias("_id")).distinct()
     flags = (
         exceptions_df.join(ids, same_id, "left_semi")
-        .groupBy(F.col("change_id").alias("_id"))
+        .groupBy(*of_population, F.col("change_id").alias("_id"))
         .agg(F.bool_or(F.col("exception_type") == MISSING_APPROVAL).alias("_missing_approval"))
     )
     joined = sample_df.join(flags, same_id, "left")
@@ -219,7 +221,7 @@ def workpaper(sample_df: DataFrame, exceptions_df: DataFrame) -> DataFrame:
     notes = F.when(F.col("_missing_approval").isNotNull(), EXCEPTION_NOTE).otherwise("")
     blank = F.lit("")
     return joined.select(
-        "sample_number", "row_id", "change_id", "description", "category", "is_emergency",
+        *keys, "sample_number", "row_id", "change_id", "description", "category", "is_emergency",
         "selection_method",
         approval.alias("approval_documented"),
         blank.alias("testing_evidence"), blank.alias("sod_verified"), blank.alias("impl_date_matches"),
@@ -228,10 +230,10 @@ def workpaper(sample_df: DataFrame, exceptions_df: DataFrame) -> DataFrame:
     )
 
 
-def listing(prepared_df: DataFrame) -> DataFrame:
+def listing(prepared_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The full log with ISO dates ('' when a date does not parse)."""
     return prepared_df.select(
-        "row_id", "change_id", "description", "category", "requested_by", "approved_by",
+        *keys, "row_id", "change_id", "description", "category", "requested_by", "approved_by",
         "implemented_by",
         iso_date_text("request_ts").alias("request_date"),
         iso_date_text("approval_ts").alias("approval_date"),
@@ -240,10 +242,10 @@ def listing(prepared_df: DataFrame) -> DataFrame:
     )
 
 
-def evidence(sample_df: DataFrame) -> DataFrame:
+def evidence(sample_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Who did what and when, for each sampled change."""
     return sample_df.select(
-        "sample_number", "row_id", "change_id", "requested_by", "approved_by", "implemented_by",
+        *keys, "sample_number", "row_id", "change_id", "requested_by", "approved_by", "implemented_by",
         iso_date_text("request_ts").alias("request_date"),
         iso_date_text("approval_ts").alias("approval_date"),
         iso_date_text("implementation_ts").alias("implementation_date"),

@@ -308,12 +308,14 @@ def bucket_totals(aged_df: DataFrame) -> DataFrame:
     return one.select(F.inline(entries))
 
 
-def executive_summary(rollup_df: DataFrame, exceptions_df: DataFrame,
-                      cfg: AgingConfig = AgingConfig()) -> DataFrame:
+def executive_summary(rollup_df: DataFrame, exceptions_df: DataFrame, cfg: AgingConfig = AgingConfig(),
+                      populations: DataFrame | None = None) -> DataFrame:
     """One row: as-of date, open invoices, customers, balances, the count of
-    High and Critical findings and the top-ranked customer."""
-    zero = F.lit(0).cast(MONEY)
-    totals = rollup_df.agg(
+    High and Critical findings and the top-ranked customer. With
+    ``populations``, one such row for each of its rows."""
+    keys = populations.columns if populations is not None else []
+    zero, none = F.lit(0).cast(MONEY), F.lit(0).cast("bigint")
+    totals = rollup_df.groupBy(*keys).agg(
         F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("bigint").alias("open_invoices"),
         F.count("*").alias("customers"),
         F.coalesce(_money_sum(F.col("total_balance")), zero).alias("total_open_balance"),
@@ -324,20 +326,22 @@ def executive_summary(rollup_df: DataFrame, exceptions_df: DataFrame,
             F.col("customer").alias("c"),
         )).alias("_top"),
     )
-    high = exceptions_df.agg(
+    high = exceptions_df.groupBy(*keys).agg(
         F.count_if(F.col("risk_rating").isin("High", "Critical")).alias("high_critical_findings")
     )
-    return totals.crossJoin(high).select(
-        midnight(cfg.as_of).cast("date").alias("as_of_date"),
-        "open_invoices", "customers", "total_open_balance", "positive_exposure",
-        "overdue_positive_balance", "high_critical_findings",
+    both = populations.join(totals, keys, "left").join(high, keys, "left") if keys else totals.crossJoin(high)
+    return both.select(
+        *keys, midnight(cfg.as_of).cast("date").alias("as_of_date"),
+        *[F.coalesce(c, none).alias(c) for c in ("open_invoices", "customers")],
+        *[F.coalesce(c, zero).alias(c) for c in ("total_open_balance", "positive_exposure", "overdue_positive_balance")],
+        F.coalesce("high_critical_findings", none).alias("high_critical_findings"),
         F.coalesce(F.col("_top.c"), F.lit("")).alias("top_customer"),
     )
 
 
-def invoice_listing(aged_df: DataFrame) -> DataFrame:
+def invoice_listing(aged_df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return aged_df.select(
-        "row_id", "customer", "invoice_number",
+        *keys, "row_id", "customer", "invoice_number",
         iso_date_text("invoice_date").alias("invoice_date"),
         iso_date_text("due_date").alias("due_date"),
         "balance", "status", "days_past_due", "aging_bucket",

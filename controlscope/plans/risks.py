@@ -127,17 +127,21 @@ REGISTER_COLUMNS = (
 )
 
 
-def register(scored: DataFrame) -> DataFrame:
-    """The ranked register: rank 1..n by residual desc, risk_id, row_id."""
-    display = scored.select(
-        "row_id", "risk_id", "risk_description", "category",
+def display(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """What the register shows of every risk, without its rank."""
+    return scored.select(
+        *keys, "row_id", "risk_id", "risk_description", "category",
         F.col("likelihood_num").alias("likelihood"), "likelihood_label",
         F.col("impact_num").alias("impact"), "impact_label",
         "inherent_score", "inherent_rating", "control_description", "control_effectiveness",
         "control_factor", "risk_reduction_pct", "residual_score", "residual_rating", "owner",
         iso_date_text("due_ts").alias("mitigation_due_date"), "status",
     )
-    return global_rank(display, rank_order()).select(*REGISTER_COLUMNS)
+
+
+def register(scored: DataFrame) -> DataFrame:
+    """The ranked register: rank 1..n by residual desc, risk_id, row_id."""
+    return global_rank(display(scored), rank_order()).select(*REGISTER_COLUMNS)
 
 
 def rules(cfg: RiskConfig = RiskConfig()) -> list[Rule]:
@@ -252,11 +256,13 @@ def heat_matrix(cells: DataFrame) -> DataFrame:
     )
 
 
-def executive_summary(scored: DataFrame, exceptions_df: DataFrame,
-                      cfg: RiskConfig = RiskConfig()) -> DataFrame:
-    """One row of headline figures over the valid rows."""
+def executive_summary(scored: DataFrame, exceptions_df: DataFrame, cfg: RiskConfig = RiskConfig(),
+                      populations: DataFrame | None = None) -> DataFrame:
+    """One row of headline figures over the valid rows. With ``populations``,
+    one such row for each of its rows."""
+    keys = populations.columns if populations is not None else []
     rating = F.col("residual_rating")
-    main = scored.agg(
+    main = scored.groupBy(*keys).agg(
         F.count("*").alias("total_risks"),
         *[F.count_if(rating == r).alias(f"residual_{r.lower()}")
           for r in ("Critical", "High", "Medium", "Low", "Unknown")],
@@ -266,16 +272,20 @@ def executive_summary(scored: DataFrame, exceptions_df: DataFrame,
         F.bround(F.avg("residual_score"), 1).alias("avg_residual"),
         F.bround(F.avg("risk_reduction_pct"), 0).cast("int").alias("avg_reduction_pct"),
     )
-    exc = exceptions_df.agg(
+    exc = exceptions_df.groupBy(*keys).agg(
         F.count_if(F.col("exception_type").contains("Overdue")).alias("overdue_mitigations"),
         F.count_distinct(F.when(F.col("exception_type") == OVERDUE, F.col("row_id"))).alias("overdue_risks"),
         F.count("*").alias("total_exceptions"),
     )
-    return main.crossJoin(exc).select(
-        midnight(cfg.as_of).cast("date").alias("report_date"),
+    both = populations.join(main, keys, "left").join(exc, keys, "left") if keys else main.crossJoin(exc)
+    counts = (
         "total_risks", "residual_critical", "residual_high", "residual_medium", "residual_low",
-        "residual_unknown", "no_controls", "no_owner", "overdue_mitigations", "overdue_risks",
-        "total_exceptions", "avg_inherent", "avg_residual", "avg_reduction_pct",
+        "residual_unknown", "no_controls", "no_owner", "overdue_mitigations", "overdue_risks", "total_exceptions",
+    )
+    return both.select(
+        *keys, midnight(cfg.as_of).cast("date").alias("report_date"),
+        *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts],
+        "avg_inherent", "avg_residual", "avg_reduction_pct",
     )
 
 

@@ -208,9 +208,9 @@ def canonical_columns(kind: str) -> tuple[str, ...]:
     return receivables.FIELDS if kind == RECEIVABLES else REQUIRED_BY_KIND[kind]
 
 
-def records_of_kind(parsed: DataFrame, kind: str, accepted_only: bool = True) -> DataFrame:
-    """Records of one kind with canonical column names, export_id and
-    record_no (also exposed as row_id for the audit rules)."""
+def records_of_kind(parsed: DataFrame, kind: str, accepted_only: bool = True, keys: Sequence[str] = ("export_id",)) -> DataFrame:
+    """Records of one kind with canonical column names, record_no and the
+    columns of their file in ``keys``."""
     files = parsed.where(F.col("kind") == kind)
     if accepted_only:
         files = files.where(F.size(missing_for_kind(kind, F.col("header"))) == 0)
@@ -220,11 +220,11 @@ def records_of_kind(parsed: DataFrame, kind: str, accepted_only: bool = True) ->
         pos = {c: F.array_position(F.col("header"), c) for c in REQUIRED_BY_KIND[kind]}
     names = canonical_columns(kind)
     with_pos = files.select(
-        "export_id", F.posexplode("records").alias("_r", "_fields"),
+        *keys, F.posexplode("records").alias("_r", "_fields"),
         *[F.coalesce(pos[c], F.lit(0)).cast("int").alias(f"_p{i}") for i, c in enumerate(names)],
     )
     return with_pos.select(
-        "export_id",
+        *keys,
         (F.col("_r") + 1).cast("bigint").alias("record_no"),
         *[F.when(F.col(f"_p{i}") > 0, F.try_element_at("_fields", F.col(f"_p{i}"))).alias(c)
           for i, c in enumerate(names)],
