@@ -21,6 +21,10 @@ SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
 FEATURES = ("symbol_share", "shout_share", "word_length", "distinct_share", "stutter_share", "repeat_share", "dup_line_share")
 
+# Bits of a packed window that hold neither its start nor its hash. More of them
+# make short texts behave like very long ones.
+UNUSED_BITS = 0
+
 
 @dataclass(frozen=True)
 class RuleConfig:
@@ -63,29 +67,38 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _equal_neighbours(ordered: Column, same: Callable[[Column, Column], Column], start: Callable[[Column], Column]) -> Column:
+    """Starts of the windows that equal the one before or after them in a sorted
+    array, in order."""
+    equal_before = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda i: same(F.get(ordered, i), F.get(ordered, i - 1)))
+    both = F.flatten(F.transform(equal_before, lambda i: F.array(start(F.get(ordered, i - 1)), start(F.get(ordered, i)))))
+    return F.when(F.size(ordered) > 1, F.sort_array(F.array_distinct(both)))
+
+
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur more than once.
 
-    A window is a 64-bit number: its start in the low bits, as many as the
-    text needs, and a hash in the others. Sorting brings equal windows
-    together. With the starts of repeated windows in order, each covers the
-    words up to the next start, three at most."""
-    low = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ceil(F.log2(F.size(words) + 1)).cast("int")) - 1
-
-    def starts_of_repeated(ordered: Column, low: Column) -> Column:
-        equal_before = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda i: F.get(ordered, i).bitwiseOR(low) == F.get(ordered, i - 1).bitwiseOR(low))
-        both = F.flatten(F.transform(equal_before, lambda i: F.array(F.get(ordered, i - 1).bitwiseAND(low), F.get(ordered, i).bitwiseAND(low))))
-        return F.when(F.size(ordered) > 1, F.sort_array(F.array_distinct(both)))
+    A window is first a 64-bit number: its start in the low bits, as many as the
+    text needs, and a hash in the others. Sorting brings equal windows together.
+    In a long text different windows may agree in the few bits left of the hash,
+    so those found are sorted once more by their whole hash. With the starts of
+    repeated windows in order, each covers the words up to the next start, three
+    at most."""
+    low = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.ceil(F.log2(F.size(words) + 1)) + UNUSED_BITS).cast("int")) - 1
 
     def packed(low: Column, high: Column) -> Column:
         windows = F.transform(
             F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
             lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(high).bitwiseOR(i),
         )
-        return _let(F.sort_array(windows), lambda ordered: starts_of_repeated(ordered, low))
+        return _let(F.sort_array(windows), lambda ordered: _equal_neighbours(ordered, lambda a, b: a.bitwiseOR(low) == b.bitwiseOR(low), lambda window: window.bitwiseAND(low)))
+
+    def confirmed(starts: Column) -> Column:
+        whole = F.transform(starts, lambda start: F.struct(F.xxhash64(*[F.get(words, (start + k).cast("int")) for k in range(3)]).alias("hash"), start.alias("start")))
+        return _let(F.sort_array(whole), lambda ordered: _equal_neighbours(ordered, lambda a, b: a["hash"] == b["hash"], lambda window: window["start"]))
 
     covered = _let(
-        _let(low, lambda low: _let(F.bitwise_not(low), lambda high: packed(low, high))),
+        _let(_let(low, lambda low: _let(F.bitwise_not(low), lambda high: packed(low, high))), confirmed),
         lambda starts: F.transform(starts, lambda start, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - start, F.lit(3)))),
     )
     return F.coalesce(F.aggregate(covered, F.lit(0).cast("bigint"), lambda total, n: total + n), F.lit(0))

@@ -70,3 +70,12 @@ def test_kept_rows_have_all_their_columns(odd):
     kept = quality_rules.keep(odd, [(quality_rules.Condition("word_length", True, 100.0),)])
     assert kept.columns == odd.columns
     assert {r.doc_id for r in kept.collect()} == {None, 0, 1, 2, 3, 13, 16}
+
+
+def test_windows_of_few_hash_bits_are_told_apart(spark, monkeypatch):
+    # As in a text of billions of words, six bits of each window's hash are left.
+    monkeypatch.setattr(quality_rules, "UNUSED_BITS", 46)
+    distinct = " ".join(map(str, range(3000)))
+    texts = spark.createDataFrame([(1, distinct), (2, f"{distinct} 7 8 9 10"), (3, "a b c a b c")], "doc_id long, text string")
+    rows = quality_rules.with_statistics(texts).orderBy("doc_id").select("n_repeat_words").collect()
+    assert [r.n_repeat_words for r in rows] == [0, 8, 6]
