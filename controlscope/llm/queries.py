@@ -80,11 +80,10 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Shuffle all documents into shards with row counts at most one apart.
-    Sizes and checksums are taken in the scan, so texts aren't moved to plan
-    the shards."""
+    Sizes and checksums are taken of the texts that arrived in the shards."""
     text = F.coalesce("text", F.lit(""))
-    rows = table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return sharding.shuffle_into_shards(rows, SHARDS).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    size, checksum = (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    return sharding.shuffle_into_shards(table(spark, folder, "documents"), SHARDS).select("doc_id", size, checksum, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
