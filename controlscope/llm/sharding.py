@@ -75,7 +75,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42, block_rows
     place = F.col("__row").bitwiseAND(F.lit((1 << _RECORD_BITS) - 1))
     blocks = total // shards // block_rows + 1
     dealt = (
-        written.join(counts, "__part")
+        written.join(F.broadcast(counts), "__part")  # a row per partition
         .withColumn("shard", F.size(F.filter("__ends", lambda end: end <= place)))
         .withColumn("__draw", F.xxhash64("__row", F.lit(seed)))
         .withColumn("__block", F.pmod(F.shiftright("__draw", 20), F.lit(blocks)))
