@@ -136,6 +136,14 @@ def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path.replace("file:/", "file:///", 1) if path.startswith("file:/") and not path.startswith("file://") else path)
 
 
+def sample_texts(pages: DataFrame, config: ArchiveConfig) -> list[bytes]:
+    """The beginnings of the ``sample`` pages with the least hashes. Hashes are
+    chosen first, so that no other texts leave their tasks."""
+    hashed = pages.select(F.xxhash64("page_id", "html").alias("draw"), F.substring("html", 1, config.sample_bytes).alias("html")).where("length(html) > 0")
+    last = hashed.select("draw").orderBy("draw").limit(config.sample).agg(F.max("draw")).first()[0]
+    return [row.html.encode() for row in hashed.where(F.col("draw") <= last).orderBy("draw", "html").limit(config.sample).collect()]
+
+
 def write_archives(pages: DataFrame, folder: str, config: ArchiveConfig = ArchiveConfig()) -> DataFrame:
     """Write a record for every row of ``pages`` (page_id, url, html) to
     archive files in ``folder`` and return their manifest (``MANIFEST``), which
@@ -143,8 +151,7 @@ def write_archives(pages: DataFrame, folder: str, config: ArchiveConfig = Archiv
     an empty manifest."""
     spark = pages.sparkSession
     ship_package(spark)
-    sample = pages.select("page_id", F.substring("html", 1, config.sample_bytes).alias("html")).where("length(html) > 0").orderBy(F.xxhash64("page_id", "html")).limit(config.sample)
-    dictionary = train_dictionary([row.html.encode() for row in sample.collect()], config.dictionary_bytes)
+    dictionary = train_dictionary(sample_texts(pages, config), config.dictionary_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _file_system(folder)
