@@ -39,6 +39,9 @@ NAMES = {
     "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License v 1.0", "Eclipse Public License 1.0"],
     "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License v 2.0", "Eclipse Public License 2.0"],
     "BSL-1.0": ["Boost Software License"],
+    "EUPL-1.1": ["EUPL v1.1", "EUPL 1.1", "European Union Public Licence v1.1"],
+    "EUPL-1.2": ["EUPL v1.2", "EUPL v 1.2", "EUPL 1.2", "European Union Public Licence v1.2", "European Union Public Licence 1.2"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License version 2.0"],
     "Zlib": ["zlib License", "zlib libpng License"],
     "Unlicense": ["The Unlicense", "Unlicense License"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons CC0", "Creative Commons Zero", "CC0 License"],
@@ -112,3 +115,19 @@ for _license, _names in NAMES.items():
     if _license not in _UNVERSIONED:
         _tag = f"license identifier {plain(_license)}"
         WORDINGS.append(Wording(_license, _tag, f" spdx {_tag} " + ("(?!0 )" if _license == "MIT" else ""), _family(_license)))
+        _field = f"license {plain(_license)}"  # as in package metadata
+        WORDINGS.append(Wording(_license, _field, f" {_field} (?!\\d)", _family(_license)))
+
+# Short statements, names that need no granting words before them, and the
+# headings of full license texts.
+WORDINGS += [
+    Wording("MIT", "MIT licensed"),
+    Wording("Artistic-2.0", "Artistic License 2.0"),
+    Wording("CC-BY-4.0", "CC BY 4.0"),
+    Wording("Apache-2.0", "Apache License Version 2.0, January 2004", "license version 2 0 january"),
+    Wording("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991", " gnu general public license version 2 june", "GPL"),
+    Wording("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", " gnu general public license version 3 29 june", "GPL"),
+    Wording("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", " lesser general public license version 3 29 june", "LGPL"),
+    Wording("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", " affero general public license version 3 19 november", "AGPL"),
+    Wording("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions", "license version 2 0 1 definitions"),
+]

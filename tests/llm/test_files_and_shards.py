@@ -1,3 +1,4 @@
+import random
 import base64
 import hashlib
 from collections import Counter
@@ -87,3 +88,37 @@ def test_short_templates_are_retrieved_from_longer_windows(spark):
     config = license_scan.ScanConfig()
     bands = lambda name: license_scan._bands(license_scan._shingles(F.col(name), config.shingle_words), config)
     assert df.where(F.arrays_overlap(bands("template"), bands("around"))).count() >= 499
+
+
+def test_short_statements_and_headings_are_found(spark):
+    texts = [
+        ("License: MIT", "MIT"), ("License: Apache-2.0", "Apache-2.0"), ("This library is MIT licensed", "MIT"), ("Licensed under the EUPL v1.2", "EUPL-1.2"),
+        ("Artistic License 2.0", "Artistic-2.0"), ("Dieser Text steht unter CC BY 4.0.", "CC-BY-4.0"), ("Apache License Version 2.0, January 2004", "Apache-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "GPL-3.0"), ("Mozilla Public License Version 2.0 1. Definitions", "MPL-2.0"), ("a license mitigates risk", None), ("a driving license with a photo", None),
+    ]
+    df = spark.createDataFrame([(i, f"Some words before. {text}") for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.scan(df, license_scan.notices(spark)).collect()}
+    assert found == {(i, license) for i, (_, license) in enumerate(texts) if license}
+
+
+def test_scan_equals_exact_containment_in_all_windows(spark):
+    # made-up templates and texts that hold them whole, changed or in part
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdef") for _ in range(6))
+    templates = [[word() for _ in range(n)] for n in (6, 12, 20, 30)]
+    texts = []
+    for i in range(60):
+        own = list(templates[i % 4])
+        for _ in range(i // 20):
+            own[rng.randrange(len(own))] = word()
+        texts.append([word() for _ in range(rng.randint(0, 40))] + own[: len(own) - i % 3] + [word() for _ in range(30)])
+    shingles = lambda words: {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))}
+
+    def contained(words, template, length):
+        return max(len(shingles(words[k : k + length]) & shingles(template)) / len(shingles(template)) for k in range(len(words))) >= 0.8
+
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    library = spark.createDataFrame([(str(n), " ".join(t)) for n, t in enumerate(templates)], "license string, text string")
+    found = {(r.doc_id, int(r.license)) for r in license_scan.scan(df, library).collect()}
+    exact = lambda spread: {(i, n) for i, words in enumerate(texts) for n, t in enumerate(templates) if contained(words, t, int(len(t) * spread))}
+    assert exact(1) <= found <= exact(1.4) and 15 < len(found) < 60
