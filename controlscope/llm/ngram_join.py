@@ -1,9 +1,8 @@
 """Similarity join of texts on the Jaccard index of their word shingles.
 
-Fixed bands of MinHash signatures propose candidates. Texts that agree on all
-hashes of a band are compared by their whole signatures; bands are as long as
-the target recall for a pair at the threshold allows. Groups of candidates are then
-verified exactly, on the shingles of their whole texts.
+A forest of MinHash prefix trees proposes candidates. Texts connected by
+candidate pairs within one prefix group are then verified exactly, on the
+shingles of their whole texts.
 
 Copies with the same shingles form one class and are compared once. Links are
 counted where they are found, so no table of pairs is ever built, and a group
@@ -14,47 +13,22 @@ their own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from controlscope.llm.components import connected_components
+from controlscope.llm.forest import HASH_BYTES, JoinConfig, Prefixes, candidate_cells, kept_lengths, roots, runs
 from controlscope.llm.shipping import ship_package
 from controlscope.llm.textgrams import blocks, mix, per_document, shingle_hashes
 from controlscope.session import new_output_folder
 
-_HASH_BYTES = 4
 _COLUMNS = 4096  # shingles in one block of the incidence matrix
 
 
-@dataclass(frozen=True)
-class JoinConfig:
-    """``trees`` bands of at most ``longest_prefix`` hashes; ``recall`` is the least
-    chance that a pair at ``threshold`` becomes a candidate. ``chunk_rows`` and
-    ``chunk_bytes`` bound what is compared in one step. Signatures whose
-    agreement is more than ``slack`` below the threshold (some four standard
-    deviations) are no candidates."""
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    trees: int = 16
-    longest_prefix: int = 5
-    recall: float = 0.999
-    slack: float = 0.2
-    chunk_rows: int = 512
-    chunk_bytes: int = 8 << 20
-
-    @property
-    def prefix(self) -> int:
-        for length in range(self.longest_prefix, 1, -1):
-            if 1 - (1 - self.threshold**length) ** self.trees >= self.recall:
-                return length
-        return 1
-
-
 def _digest(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One number for the shingles of each text, whatever their order."""
     return per_document(np.add, mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), first, 0)
@@ -62,54 +36,21 @@ def _digest(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def signatures(texts: pa.Array, config: JoinConfig) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text: the digest of its shingles, whether it has any, and its
-    MinHash signature (one row of 32-bit hashes)."""
+    MinHash signature (one row of 16-bit hashes)."""
     hashes = config.trees * config.longest_prefix
     factors = np.random.Generator(np.random.PCG64(5)).integers(0, 1 << 63, hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    digests, known, rows = [np.empty(0, np.uint64)], [np.empty(0, bool)], [np.empty((0, hashes), np.uint32)]
+    digests, known, rows = [np.empty(0, np.uint64)], [np.empty(0, bool)], [np.empty((0, hashes), np.uint16)]
     for block in blocks(texts):
         shingles, first = shingle_hashes(block, config.shingle_words)
         digests.append(_digest(shingles, first))
         known.append(np.diff(first) > 0)
-        own = np.empty((len(block), hashes), dtype=np.uint32)
+        own = np.empty((len(block), hashes), dtype=np.uint16)
         for k, factor in enumerate(factors):
-            own[:, k] = per_document(np.minimum, shingles * factor, first, 0) >> np.uint64(32)
+            own[:, k] = mix(per_document(np.minimum, shingles * factor, first, 0)) >> np.uint64(48)
         rows.append(own)
     return np.concatenate(digests), np.concatenate(known), np.concatenate(rows)
 
 
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index linked with each of ``size`` items."""
-    root = np.arange(size)
-    while True:
-        low = np.minimum(root[a], root[b])
-        after = root.copy()
-        np.minimum.at(after, a, low)
-        np.minimum.at(after, b, low)
-        np.minimum.at(after, root[a], low)
-        np.minimum.at(after, root[b], low)
-        after = after[after]
-        if (after == root).all():
-            return root
-        root = after
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by ``task``, in tables that never cut the rows of a task."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        tasks = batch["task"].to_numpy()
-        cut = int(np.argmax(tasks == tasks[-1]))
-        if not cut and (not held or held[-1]["task"][-1].as_py() == tasks[0]):
-            held.append(batch)
-        else:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
-            held = [batch.slice(cut)]
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _by_task(members: DataFrame, group: str, chunks: str, run: Callable, schema: str) -> DataFrame:
     """Apply ``run`` to the members (``node`` and other columns) of each group,
     cut into as many chunks as column ``chunks`` says. Every two chunks meet in
@@ -128,32 +69,6 @@ def _by_task(members: DataFrame, group: str, chunks: str, run: Callable, schema:
     )
 
 
-def _similar_signatures(least: float) -> Callable:
-    """Nodes and the smallest node of their task that similar signatures link
-    them with."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _runs(batches):
-            rows, tasks = table.num_rows, table["task"].to_numpy()
-            hashes = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint32).reshape(rows, -1)
-            side, node = table["side"].to_numpy(), table["node"].to_numpy()
-            ends = np.searchsorted(np.flatnonzero(np.append(tasks[1:] != tasks[:-1], True)), np.arange(rows))
-            ends = np.flatnonzero(np.append(tasks[1:] != tasks[:-1], True))[ends] + 1
-            left, right, at, apart = [], [], np.arange(rows), 0
-            while len(at):
-                apart += 1
-                at = at[at + apart < ends[at]]
-                near = at[(side[at] == 0) | (side[at] != side[at + apart])]
-                near = near[(hashes[near] == hashes[near + apart]).mean(axis=1) >= least]
-                left.append(near)
-                right.append(near + apart)
-            root = _roots(rows, np.concatenate(left), np.concatenate(right)) if left else np.arange(rows)
-            found = root != np.arange(rows)
-            yield pa.RecordBatch.from_arrays([pa.array(node[found]), pa.array(node[root[found]])], names=["a", "b"])
-
-    return run
-
-
 def _intersections(owner: np.ndarray, shingles: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that every two texts share, and the shingles of each; repeats
     within a text count once."""
@@ -178,8 +93,9 @@ def _exact_links(config: JoinConfig) -> Callable:
     A row whose text isn't the one that its node stands for is passed over."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _runs(batches):
-            tasks, node, side = (table[c].to_numpy() for c in ("task", "node", "side"))
+        for table in runs(batches):
+            tasks, node, side, length = (table[c].to_numpy() for c in ("task", "node", "side", "length"))
+            prefixes = Prefixes(table, config)
             bounds = np.concatenate([[0], np.flatnonzero(tasks[1:] != tasks[:-1]) + 1, [len(tasks)]])
             for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
                 owners, values, digests = [], [], []
@@ -193,14 +109,52 @@ def _exact_links(config: JoinConfig) -> Callable:
                 real[np.setdiff1d(np.flatnonzero(real), np.unique(np.where(real, own, -1), return_index=True)[1])] = False
                 common, sizes = _intersections(np.concatenate(owners), np.concatenate(values), len(own))
                 union = sizes[:, None] + sizes[None, :] - common
-                linked = (common >= config.threshold * union - 1e-9) & real[:, None] & real[None, :] & ((sides[:, None] == 0) | (sides[:, None] != sides[None, :]))
-                np.fill_diagonal(linked, False)
-                root = _roots(len(own), *np.nonzero(np.triu(linked)))
-                yield pa.RecordBatch.from_arrays([pa.array(own[real]), pa.array(linked.sum(axis=1)[real].astype(np.int64)), pa.array(own[root[real]])], names=["node", "links", "root"])
+                a, b = np.nonzero(np.triu(common >= config.threshold * union - 1e-9, 1))
+                mine = real[a] & real[b] & ((sides[a] == 0) | (sides[a] != sides[b]))
+                a, b = a[mine], b[mine]
+                mine = prefixes.reported(a + begin, b + begin, length)
+                a, b = a[mine], b[mine]
+                links = np.bincount(np.concatenate([a, b]), minlength=len(own))
+                root, linked = roots(len(own), a, b), links > 0
+                yield pa.RecordBatch.from_arrays([pa.array(own[linked]), pa.array(links[linked]), pa.array(own[root[linked]])], names=["node", "links", "root"])
 
     return run
 
 
+def _candidates(classes: DataFrame, config: JoinConfig, folder: str) -> DataFrame:
+    """Put every class (node, bytes, signature) into the trees and return the
+    cells of texts to verify."""
+    spark = classes.sparkSession
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")  # read back, a join can split the rows of a hot key
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def prefix(tree: Column, length: Column | int) -> Column:
+        start = tree * (config.longest_prefix * HASH_BYTES) + 1
+        return F.substring("signature", start, F.lit(length) * HASH_BYTES)
+
+    def shared(entries: DataFrame, name: str) -> DataFrame:
+        """Entries whose prefix another text has, and the chunks of its group."""
+        chunks = F.ceil(F.greatest(F.count("*") / config.chunk_rows, F.sum("bytes") / config.chunk_bytes, F.lit(1.0)))
+        return entries.join(stored(entries.groupBy("prefix").agg(F.count("*").alias("texts"), chunks.alias("chunks")).where("texts > 1").drop("texts"), name), "prefix")
+
+    hashed = F.transform(F.sequence(F.lit(0), F.lit(config.trees - 1)), lambda tree: F.struct(tree.alias("tree"), F.xxhash64(tree, prefix(tree, config.shortest_prefix)).alias("prefix")))
+    entries = shared(classes.select("node", "bytes", F.inline(hashed)), "prefixes")
+    entries = stored(entries.join(classes.select("node", "signature"), "node"), "entries")
+
+    tree = F.col("tree")
+    own_chunk = entries.withColumn("task", F.xxhash64("prefix", F.pmod(F.xxhash64("node"), "chunks"))).withColumn("place", prefix(tree, config.longest_prefix))
+    neighbours = own_chunk.select("task", "place", "node", "tree", "signature").repartition("task").sortWithinPartitions("task", "place", "node")
+    lengths = stored(neighbours.mapInArrow(kept_lengths(config), "node bigint, length int").groupBy("node").agg(F.max("length").alias("length")), "lengths")
+
+    entries = entries.drop("chunks").join(lengths, "node", "left").withColumn("length", F.coalesce("length", F.lit(config.shortest_prefix)))
+    least = stored(entries.groupBy("prefix").agg(F.min("length").alias("least")), "least")
+    entries = entries.join(least, "prefix").withColumn("prefix", F.xxhash64(tree, prefix(tree, F.col("least")))).drop("least")
+    cells = _by_task(shared(entries, "groups").drop("bytes"), "prefix", "chunks", candidate_cells(config), "task bigint, cell bigint, side int, node bigint, tree int, length int, signature binary")
+    return stored(cells, "cells")
+
+
 def similar_texts(documents: DataFrame, config: JoinConfig = JoinConfig()) -> DataFrame:
     """Find the near duplicates of every document.
 
@@ -220,33 +174,25 @@ def similar_texts(documents: DataFrame, config: JoinConfig = JoinConfig()) -> Da
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, known, rows = signatures(batch["text"], config)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(digests.view(np.int64), mask=~known), pa.array([row.tobytes() for row in rows], pa.binary())], names=["doc_id", "node", "signature"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(digests.view(np.int64), mask=~known), pa.array([row.tobytes() for row in rows], pa.binary()), pc.binary_length(batch["text"]).cast(pa.int64())], names=["doc_id", "node", "signature", "bytes"])
 
-    texts.mapInArrow(sketch, "doc_id bigint, node bigint, signature binary").write.parquet(f"{folder}/sketches")
+    texts.mapInArrow(sketch, "doc_id bigint, node bigint, signature binary, bytes bigint").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    classes = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"), F.first("signature").alias("signature"))
+    classes = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"), F.first("signature").alias("signature"), F.max("bytes").alias("bytes"))
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    tree_bytes = config.longest_prefix * _HASH_BYTES
-    prefixes = F.transform(F.sequence(F.lit(0), F.lit(config.trees - 1)), lambda tree: F.xxhash64(tree, F.substring("signature", tree * tree_bytes + 1, F.lit(config.prefix * _HASH_BYTES))))
-    tries = classes.select("node", F.explode(prefixes).alias("prefix"))
-    shared = tries.groupBy("prefix").count().where("count > 1").select("prefix", F.ceil(F.col("count") / config.chunk_rows).alias("chunks"))
-    members = tries.join(shared, "prefix").join(classes.select("node", "signature"), "node")
-    candidates = connected_components(_by_task(members, "prefix", "chunks", _similar_signatures(config.threshold - config.slack), "a bigint, b bigint"))
-
-    chosen = candidates.join(classes.select("node", "class_id"), "node")
-    whole = texts.join(chosen, F.col("doc_id") == F.col("class_id")).select("component", "node", "text")
-    whole.write.parquet(f"{folder}/candidates")
-    whole = spark.read.parquet(f"{folder}/candidates")
-    sizes = whole.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / config.chunk_rows), F.ceil(F.sum(F.octet_length("text")) / config.chunk_bytes), F.lit(1)).alias("chunks"))
-    _by_task(whole.join(sizes, "component"), "component", "chunks", _exact_links(config), "node bigint, links bigint, root bigint").write.parquet(f"{folder}/links")
+    cells = _candidates(classes.select("node", "bytes", "signature"), config, folder)
+    chosen = cells.select("node").distinct().join(classes.select("node", "class_id"), "node")
+    texts.join(chosen, F.col("doc_id") == F.col("class_id")).select("node", "text").write.parquet(f"{folder}/candidates")
+    whole = cells.withColumn("task", F.xxhash64("task", "cell")).drop("cell").join(spark.read.parquet(f"{folder}/candidates"), "node")
+    whole.repartition("task").sortWithinPartitions("task").mapInArrow(_exact_links(config), "node bigint, links bigint, root bigint").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
     counted = links.groupBy("node").agg(F.sum("links").alias("n_links"))
     linked = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     groups = linked.join(classes, "node").groupBy("component").agg(F.min("class_id").alias("group_id"))
-    known = classes.drop("signature").join(counted, "node", "left").join(linked.join(groups, "component").drop("component"), "node", "left")
+    known = classes.drop("signature", "bytes").join(counted, "node", "left").join(linked.join(groups, "component").drop("component"), "node", "left")
     known.write.parquet(f"{folder}/known")  # read back, a join can split the rows of a very large class
     known = spark.read.parquet(f"{folder}/known")
     return sketches.select("doc_id", "node").join(known, "node", "left").select(

@@ -1,8 +1,12 @@
+import os
 import re
+from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from controlscope.llm import exact_dedup, line_dedup, ngram_join
+from controlscope.llm import exact_dedup, forest, line_dedup, ngram_join
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -69,3 +73,39 @@ def test_one_near_duplicate_stays(odd, nothing):
     stay = {r.doc_id for r in ngram_join.one_of_each_group(odd).collect()}
     assert {1, 2, 3, 10}.isdisjoint(stay) and {None, 0, 4, 5, 6, 7, 9, 13, 16} <= stay
     assert ngram_join.similar_texts(nothing).count() == 0
+
+
+def test_recall_over_real_documents(spark):
+    """Links of every text, counted by brute force through an index of shingles.
+    Near copies close to the threshold are made up: every fiftieth word changes."""
+    documents = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    texts = [r.text for r in documents.orderBy("doc_id").collect() if r.text and r.text.isascii() and len(r.text.split()) > 4]
+    texts += [" ".join(f"changed{i}" if i % 50 == 25 else word for i, word in enumerate(text.split())) for text in texts]
+    classes = {frozenset(shingles(text)): doc_id for doc_id, text in reversed(list(enumerate(texts)))}
+    where = defaultdict(list)
+    for own, doc_id in classes.items():
+        for shingle in own:
+            where[shingle].append(doc_id)
+    size = {doc_id: len(own) for own, doc_id in classes.items()}
+    want = {}
+    for own, doc_id in classes.items():
+        shared = Counter(other for shingle in own for other in where[shingle])
+        want[doc_id] = sum(n >= 0.8 * (len(own) + size[other] - n) for other, n in shared.items()) - 1
+    found = {r.doc_id: r.n_links for r in ngram_join.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert sum(want.values()) > 200
+    assert all(found[i] <= n for i, n in want.items())
+    assert sum(found[i] for i in want) >= 0.99 * sum(want.values())
+
+
+def test_crowded_texts_keep_long_prefixes():
+    config = forest.JoinConfig()
+    assert config.chance(config.shortest_prefix) >= config.recall > config.chance(config.shortest_prefix + 1)
+    many = config.enough(config.longest_prefix) + 1
+    rng = np.random.default_rng(1)
+    crowd, pair, alone = rng.integers(0, 1 << 16, (3, 1, config.trees * config.longest_prefix), dtype=np.uint16)
+    rows = np.concatenate([np.repeat(crowd, many, 0), np.repeat(pair, 2, 0), alone])
+    table = pa.table({"task": pa.array([0] * many + [1, 1, 2], pa.int64()), "node": pa.array(range(len(rows)), pa.int64()), "tree": pa.array([0] * len(rows), pa.int32()), "signature": [r.tobytes() for r in rows]})
+    kept = pa.Table.from_batches(forest.kept_lengths(config)(iter(table.to_batches()))).to_pydict()
+    lengths = dict(zip(kept["node"], kept["length"], strict=True))
+    assert [lengths.get(i) for i in range(many)] == [config.longest_prefix] * many
+    assert lengths[many] == lengths[many + 1] == config.longest_prefix - 1 and many + 2 not in lengths
