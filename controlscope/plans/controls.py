@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from controlscope.plans import access, changes, risks
+from controlscope.plans.overview import AuditConfig
 
 
 @dataclass(frozen=True)
@@ -40,17 +41,18 @@ CONTROLS = (
 )
 
 
-def exceptions(grants: DataFrame, log: DataFrame, scored: DataFrame) -> DataFrame:
+def exceptions(grants: DataFrame, log: DataFrame, scored: DataFrame, cfg: AuditConfig = AuditConfig()) -> DataFrame:
     """The exceptions behind each finding: finding_id, row_id, subject,
     exception_type, severity, detail, recommendation. Each table is read once,
-    without a shuffle. ``scored`` is the scored risk register."""
+    without a shuffle. ``scored`` is the risk register, scored with the same
+    parameters."""
     wanted = [rule for control in CONTROLS for rule in control.rules]
-    found = access.row_findings(access.classify(grants), only=wanted).select(
+    found = access.row_findings(access.classify(grants, cfg.access), cfg.access, only=wanted).select(
         "row_id", F.col("user_id").alias("subject"), F.col("finding_type").alias("exception_type"),
         F.col("risk_rating").alias("severity"), F.col("description").alias("detail"), "recommendation",
-    ).unionByName(changes.exceptions(changes.prepare(log), only=wanted).select(
+    ).unionByName(changes.exceptions(changes.prepare(log), cfg.changes, only=wanted).select(
         "row_id", F.col("change_id").alias("subject"), "exception_type", F.col("risk_rating").alias("severity"), "detail", "recommendation",
-    )).unionByName(risks.exceptions(scored).where(F.col("exception_type").isin(wanted)).select(
+    )).unionByName(risks.exceptions(scored, cfg.risks, only=wanted).select(
         "row_id", F.col("risk_id").alias("subject"), "exception_type", "severity", "detail", "recommendation",
     ))
     finding = F.lit(None).cast("string")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from controlscope.operators.sampling import hash_key, sample_target_column
 from controlscope.plans import access, changes, receivables, risks
+from controlscope.plans.overview import AuditConfig
 from controlscope.session import checkpoint_root, new_output_folder
 from controlscope.sources import csv_exports
 from controlscope.sources.reports import CSV_WRITE_OPTIONS
@@ -24,15 +25,10 @@ KEYS = ("export_id", "as_of")
 
 
 @dataclass(frozen=True)
-class FileAuditConfig:
+class FileAuditConfig(AuditConfig):
     """Audit parameters by kind. Each file's as-of date is the day it was
     exported, whatever these say."""
 
-    access: access.AccessConfig = access.AccessConfig()
-    receivables: receivables.AgingConfig = receivables.AgingConfig()
-    changes: changes.ChangeConfig = changes.ChangeConfig()
-    risks: risks.RiskConfig = risks.RiskConfig()
-
     def of(self, kind: str):
         return replace(getattr(self, kind), as_of=F.col("as_of"))
 

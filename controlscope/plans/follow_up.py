@@ -101,8 +101,9 @@ def attestation_job(spark: SparkSession, folder: str) -> DataFrame:
     return attested(access.findings(read_table(spark, folder, access.TABLE)), read_table(spark, folder, TABLE))
 
 
-def current_findings(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.findings_union(spark, folder).select(*FINDING, "severity")
+def current_findings(spark: SparkSession, folder: str, cfg: overview.AuditConfig = overview.AuditConfig()) -> DataFrame:
+    """Today's findings about rows, which a re-test can look up."""
+    return overview.findings_union(spark, folder, cfg, customers=False).select(*FINDING, "severity")
 
 
 # DuckDB statements of what the queries return, used as checks in the tests.

@@ -4,6 +4,8 @@ files where each file is its own population."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,33 @@ AREAS = ("access", "receivables", "changes", "risks")
 UNION_COLUMNS = ("area", "row_id", "subject", "finding_type", "severity")
 
 
-def _area_findings(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    acc = access.findings(read_table(spark, folder, access.TABLE))
-    aged = receivables.prepared(read_table(spark, folder, receivables.TABLE))
-    ar = receivables.exceptions(aged, receivables.kept_rollup(aged))
-    ch = changes.exceptions(changes.prepare(read_table(spark, folder, changes.TABLE)))
-    rk = risks.exceptions(risks.score(read_table(spark, folder, risks.TABLE)))
+@dataclass(frozen=True)
+class AuditConfig:
+    """Audit parameters of the four areas."""
+
+    access: access.AccessConfig = access.AccessConfig()
+    receivables: receivables.AgingConfig = receivables.AgingConfig()
+    changes: changes.ChangeConfig = changes.ChangeConfig()
+    risks: risks.RiskConfig = risks.RiskConfig()
+
+
+def _area_findings(spark: SparkSession, folder: str, cfg: AuditConfig, customers: bool) -> dict[str, DataFrame]:
+    acc = access.findings(read_table(spark, folder, access.TABLE), cfg.access)
+    aged = receivables.prepared(read_table(spark, folder, receivables.TABLE), cfg.receivables)
+    if customers:
+        ar = receivables.exceptions(aged, receivables.kept_rollup(aged), cfg.receivables)
+    else:
+        ar = receivables.invoice_findings(aged, cfg.receivables)
+    ch = changes.exceptions(changes.prepare(read_table(spark, folder, changes.TABLE)), cfg.changes)
+    rk = risks.exceptions(risks.score(read_table(spark, folder, risks.TABLE), cfg.risks), cfg.risks)
     return {"access": acc, "receivables": ar, "changes": ch, "risks": rk}
 
 
-def findings_union(spark: SparkSession, folder: str) -> DataFrame:
-    """All findings of the four areas with a common subject and severity."""
-    f = _area_findings(spark, folder)
+def findings_union(spark: SparkSession, folder: str, cfg: AuditConfig = AuditConfig(), customers: bool = True) -> DataFrame:
+    """All findings of the four areas with a common subject and severity.
+    Without ``customers``, findings about whole customers are left out and no
+    roll-up of them is made."""
+    f = _area_findings(spark, folder, cfg, customers)
     parts = [
         f["access"].select(F.lit("access").alias("area"), "row_id", F.col("user_id").alias("subject"),
                            "finding_type", F.col("risk_rating").alias("severity")),
