@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from controlscope.llm.columns import numbered
 from controlscope.llm.shipping import ship_package
 from controlscope.session import new_output_folder
 
@@ -169,7 +170,7 @@ def drop_repeated_lines(documents: DataFrame, config: LineConfig = LineConfig())
     shared.write.parquet(f"{folder}-shared")  # read back, a join can split the rows of a very common line
     shared = spark.read.parquet(f"{folder}-shared")
     lost = lines.join(shared, "line").where(~F.col("doc_id").eqNullSafe(F.col("__keeper"))).groupBy(F.col("doc_id").alias("__doc_id")).agg(F.collect_set("line").alias("__lost"))
-    kept = documents.drop("n_lines", "n_dropped")
+    kept = numbered(documents.drop("n_lines", "n_dropped"), "doc_id", "text")
     marked = kept.join(lost, F.col("doc_id").eqNullSafe(F.col("__doc_id")), "left").select(*kept.columns, "__lost")
     names = [*kept.columns, "n_lines", "n_dropped"]
 
@@ -188,4 +189,4 @@ def drop_repeated_lines(documents: DataFrame, config: LineConfig = LineConfig())
             columns = {name: batch[name] for name in names[:-2]} | {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_lines": pa.array(before, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
             yield pa.RecordBatch.from_arrays([columns[name] for name in names], names=names)
 
-    return marked.mapInArrow(remove, StructType([*kept.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())]))
+    return marked.mapInArrow(remove, StructType([*kept.schema, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])).toDF(*documents.drop("n_lines", "n_dropped").columns, "n_lines", "n_dropped")

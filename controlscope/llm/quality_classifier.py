@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from controlscope.llm.columns import numbered
 from controlscope.llm.shipping import ship_package
 from controlscope.llm.textgrams import Block, blocks, mix, per_document, word_hashes
 
@@ -168,7 +169,8 @@ def score(documents: DataFrame, model: QualityModel, column: str = "score") -> D
     """Add the probability of label 1 to every row. Nothing but ``text`` is
     read for it; all other columns pass through, and one already named
     ``column`` is replaced."""
-    kept = documents.drop(column)
+    names = documents.drop(column).columns
+    kept = numbered(documents.drop(column), "text")
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -177,4 +179,4 @@ def score(documents: DataFrame, model: QualityModel, column: str = "score") -> D
             scores = score_texts(batch.column(batch.schema.get_field_index("text")), shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, column])
 
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField(column, DoubleType())]))
+    return kept.mapInArrow(run, StructType([*kept.schema, StructField(column, DoubleType())])).toDF(*names, column)

@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from controlscope.llm.columns import numbered
+
 SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
 FEATURES = ("symbol_share", "shout_share", "word_length", "distinct_share", "stutter_share", "repeat_share", "dup_line_share")
@@ -250,5 +252,6 @@ def keep(documents: DataFrame, rules: list[Rule], config: RuleConfig = RuleConfi
     """The documents that pass, with all their columns. Rows are dropped by an
     explode of an empty array: a filter would be moved below the statistics
     and compute them once for every condition."""
-    judged = with_statistics(documents, F.struct(*documents.columns).alias("__document")).withColumn("kept", ~base_failed(config) & verdict(rules))
-    return judged.select(F.inline(F.when(F.col("kept"), F.array("__document"))))
+    plain = numbered(documents, "text")
+    judged = with_statistics(plain, F.struct(*plain.columns).alias("__document")).withColumn("kept", ~base_failed(config) & verdict(rules))
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("__document")))).toDF(*documents.columns)

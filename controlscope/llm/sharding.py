@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from controlscope.llm.columns import numbered
 from controlscope.session import new_output_folder
 
 _RECORD_BITS = 33  # of monotonically_increasing_id, below the partition's number
@@ -63,7 +64,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42, block_rows
     """
     spark = rows.sparkSession
     folder = new_output_folder(spark, "permuted")
-    kept = rows.drop("shard", "slot")
+    names = rows.drop("shard", "slot").columns
+    kept = numbered(rows.drop("shard", "slot"))
     kept.withColumn("__key", F.rand(seed)).sortWithinPartitions("__key").drop("__key").withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
     written = spark.read.parquet(folder).withColumn("__part", F.shiftrightunsigned("__row", _RECORD_BITS))
     sizes = sorted(tuple(r) for r in written.groupBy("__part").count().collect())
@@ -83,4 +85,4 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42, block_rows
     before = Window.partitionBy("shard").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy("shard", "__block").count().select("shard", "__block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__start"))
     within = F.row_number().over(Window.partitionBy("shard", "__block").orderBy("__draw", "__row"))
-    return dealt.withColumn("__place", within).join(starts, ["shard", "__block"]).select(*kept.columns, "shard", (F.col("__start") + F.col("__place") - 1).alias("slot"))
+    return dealt.withColumn("__place", within).join(starts, ["shard", "__block"]).select(*kept.columns, "shard", F.col("__start") + F.col("__place") - 1).toDF(*names, "shard", "slot")
