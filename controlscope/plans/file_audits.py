@@ -33,11 +33,15 @@ class FileAuditConfig(AuditConfig):
         return replace(getattr(self, kind), as_of=F.col("as_of"))
 
 
+def parsed(received: DataFrame) -> DataFrame:
+    """All files, parsed once and kept, with their as-of date."""
+    checkpoint_root(received.sparkSession)
+    return csv_exports.parse_files(received).withColumn("as_of", F.col("exported_at").cast("date")).checkpoint(eager=True)
+
+
 def accepted(received: DataFrame) -> DataFrame:
     """Accepted files with their as-of date, parsed once and kept."""
-    checkpoint_root(received.sparkSession)
-    dated = csv_exports.accepted_files(csv_exports.parse_files(received)).withColumn("as_of", F.col("exported_at").cast("date"))
-    return dated.checkpoint(eager=True)
+    return csv_exports.accepted_files(parsed(received))
 
 
 def records(files: DataFrame, kind: str) -> DataFrame:
@@ -137,7 +141,8 @@ def land_file_reports(received: DataFrame, base: str, cfg: FileAuditConfig = Fil
 
     Returns export_id, kind, table_name and row_count for every table written."""
     spark = received.sparkSession
-    files, lines = accepted(received), None
+    every = parsed(received)
+    files, lines = csv_exports.accepted_files(every), None
     for kind, tables in TABLES.items():
         populations = _populations(files, kind)
         for name, table in tables(files, cfg.of(kind)).items():
@@ -148,8 +153,7 @@ def land_file_reports(received: DataFrame, base: str, cfg: FileAuditConfig = Fil
     lines = spark.read.parquet(work)
     files_of = ["kind", "table_name", "export_id"]
     lines.repartition(*files_of).sortWithinPartitions(*files_of, "place").drop("place").write.partitionBy(*files_of).text(f"{base}/reports")
-    checked = csv_exports.conform_files(csv_exports.parse_files(received))
-    checked.where("not accepted").select("export_id", "kind", "file_name", F.array_join("missing", ", ").alias("missing")).write.options(**CSV_WRITE_OPTIONS).csv(f"{base}/rejected")
+    csv_exports.conform_files(every).where("not accepted").select("export_id", "kind", "file_name", F.array_join("missing", ", ").alias("missing")).write.options(**CSV_WRITE_OPTIONS).csv(f"{base}/rejected")
     return lines.groupBy(*files_of).agg(F.count_if(F.col("place") >= 0).alias("row_count")).select("export_id", "kind", "table_name", "row_count")
 
 

@@ -5,7 +5,7 @@ a regular expression splits records at line ends outside quotes, a second
 one splits fields at commas outside quotes, and quoted fields are unquoted
 (doubled quotes become one). Columns are then picked by header position with
 ``array_position``/``element_at``, so turning files into typed records is a
-narrow projection with no shuffle, and each file is handled independently.
+projection, and each file is handled independently.
 
 Landing is idempotent: every run writes under its own ``run=<id>`` folder
 and the file ledger, written last, decides which runs are visible. A file
@@ -68,8 +68,13 @@ def split_fields(record: Column) -> Column:
 
 def parse_files(raw: DataFrame) -> DataFrame:
     """One row per file: header (as written) and its data records, each an
-    array of field values with missing-value tokens as null."""
-    recs = raw.select(
+    array of field values with missing-value tokens as null.
+
+    Files are dealt out over the tasks first: a table of them is small for the
+    work they make, and is often stored in a piece that one task reads. Their
+    number is given, as Spark would merge partitions of so few bytes again."""
+    slots = raw.sparkSession.sparkContext.defaultParallelism
+    recs = raw.repartition(2 * slots, "export_id").select(
         "export_id", "kind", "file_name", "exported_at", split_records(F.col("content")).alias("_recs")
     )
     with_header = recs.select(

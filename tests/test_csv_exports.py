@@ -107,3 +107,10 @@ def test_ingest_twice_into_one_folder_lands_once(spark, sf01, scratch):
     before = X.landed_records(spark, f"{scratch}/landed", "risks").count()
     assert X.export_ingest_job(spark, sf01, f"{scratch}/landed").count() == first
     assert X.landed_records(spark, f"{scratch}/landed", "risks").count() == before > 0
+
+
+def test_files_stored_in_one_piece_are_parsed_by_many_tasks(spark):
+    raw = _raw(spark, [("access", f"user_id\nmade-up {i}\n") for i in range(40)]).coalesce(1)
+    parsed = X.parse_files(raw)
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 4
+    assert sorted(r.records[0][0] for r in parsed.collect()) == sorted(f"made-up {i}" for i in range(40))
